@@ -14,7 +14,7 @@ from cellarlens.schemas import BAND_LABELS, NULL_TOKENS, PRICE_BANDS, PRICE_TYPE
 # Month/day/four-digit year, month and day of one or two ASCII digits.
 DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 # A plain decimal number: optional sign, digits with an optional fraction, nothing else.
-PRICE_SHAPE = r"^\s*([+-]?)([0-9]*)(?:\.([0-9]*))?\s*$"
+PRICE_SHAPE = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*$"
 
 
 def null_token(c: Column) -> Column:
@@ -30,17 +30,12 @@ def parse_purchase_date(s: Column) -> Column:
 def parse_price(s: Column) -> Column:
     """Plain decimal text as decimal(18,2), rounded half-up to cents, else NULL.
 
-    Only the first three fraction digits decide half-up rounding to cents, so the
-    text is cut there before the cast; the result is exact for any length of input.
+    One regular expression admits only a sign, digits and one point between blanks;
+    the cast then rounds the exact decimal value half-up and gives NULL on overflow.
+    The expression stays this small because the optimizer may copy it into several
+    derived columns and pushed-down filters.
     """
-    sign = F.regexp_extract(s, PRICE_SHAPE, 1)
-    whole = F.regexp_extract(s, PRICE_SHAPE, 2)
-    frac = F.regexp_extract(s, PRICE_SHAPE, 3)
-    has_digits = ((F.length(whole) + F.length(frac)) > 0) & (F.length(whole) <= 16)
-    text = F.concat(sign, F.when(whole == "", F.lit("0")).otherwise(whole), F.lit("."),
-                    F.rpad(F.substring(frac, 1, 3), 3, "0"))
-    cents = F.round(text.try_cast("decimal(38,3)"), 2)
-    return F.when(s.rlike(PRICE_SHAPE) & has_digits, cents.try_cast(PRICE_TYPE))
+    return F.when(s.rlike(PRICE_SHAPE), s.try_cast(PRICE_TYPE))
 
 
 def extract_vintage(name: Column) -> Column:
@@ -55,13 +50,15 @@ def region_code(code: Column) -> Column:
 
 
 def price_band(price: Column) -> Column:
-    """Band label for a price: each band includes its upper edge; zero or less is NULL."""
+    """Band label for a price: each band includes its upper edge; zero or less is NULL.
+
+    Tested from the top band down, so each branch compares the price once.
+    """
+    lowers = [0] + [upper for _, upper in PRICE_BANDS[:-1]]
     expr = None
-    lower = 0
-    for label, upper in PRICE_BANDS:
-        cond = price > lower if upper is None else (price > lower) & (price <= upper)
+    for (label, _), lower in reversed(list(zip(PRICE_BANDS, lowers))):
+        cond = price > lower
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-        lower = upper
     return expr
 
 

@@ -91,13 +91,15 @@ def avg_price_by_vintage(purchases: DataFrame) -> DataFrame:
 def price_histogram(purchases: DataFrame, bins: int = 20) -> DataFrame:
     """Rows in `bins` equal-width price bins from the lowest to the highest price.
 
-    The bounds come from a scalar subquery, evaluated once and inlined as literals, so
-    binning is a narrow map followed by one small aggregation; there is no join.
+    Prices are first counted per distinct value in pence (a partial aggregation). The
+    bounds are a scalar subquery over those counts, evaluated once and inlined as
+    literals; adaptive execution reuses the counts' shuffle for it, so the purchases are
+    read once and binning runs over the small per-price table with no join.
     """
-    priced = purchases.where(F.col(PRICE).isNotNull()).select(cents(F.col(PRICE)).alias("_p"))
-    lo = priced.select(F.min("_p")).scalar()
-    hi = priced.select(F.max("_p")).scalar()
-    return histogram_from(priced, lo, hi, bins)
+    per_price = purchases.where(F.col(PRICE).isNotNull()).groupBy(cents(F.col(PRICE)).alias("_p")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    bounds = per_price.select(F.struct(F.min("_p").alias("lo"), F.max("_p").alias("hi"))).scalar()
+    return histogram_from(per_price, bounds["lo"], bounds["hi"], bins, F.col("_n"))
 
 
 def histogram_from(priced: DataFrame, lo: Column, hi: Column, bins: int, count: Column | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from cellarlens.functions.cleaning import parse_purchase_date
 from cellarlens.operators.cleaning import clean_lines
 from cellarlens.schemas import EXPORT_FIELDS
-from cellarlens.sources.exports import data_lines
+from cellarlens.session import spread
+from cellarlens.sources.exports import data_lines, dedupe_lines
 
 
 def newest_exports(exports: DataFrame) -> DataFrame:
@@ -28,12 +29,13 @@ def newest_exports(exports: DataFrame) -> DataFrame:
 def merge_exports(lines: DataFrame, exports: DataFrame, categories: DataFrame) -> DataFrame:
     """Clean lines of each member's newest export, with the member id in front.
 
-    Lines of exports not listed, and of older exports, are dropped before the
-    deduplication of re-delivered lines, so the shuffle carries only current lines.
+    Lines of exports not listed, and of older exports, are dropped by the join before
+    the deduplication of re-delivered lines. The deduplication is keyed on the nearly
+    unique (export_id, line_no), so its shuffle is even however skewed exports are.
     """
     newest = newest_exports(exports)
-    current = data_lines(lines).join(newest, "export_id", "inner")
-    current = current.dropDuplicates(["export_id", "line_no"])
+    current = data_lines(spread(lines, "export_id", "line_no")).join(newest, "export_id", "inner")
+    current = dedupe_lines(current)
     cleaned = clean_lines(current.select("member_id", "export_id", "line_no", *EXPORT_FIELDS), categories)
     return cleaned
 
@@ -87,7 +89,7 @@ def export_changes(lines: DataFrame, exports: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_rank") == 2, F.col("downloaded_at"))).alias("_old_downloaded"),
     ).where(F.col("old_export_id").isNotNull())
     sides = ranked.select("member_id", "export_id", (F.col("_rank") == 1).alias("_is_new"))
-    lines_dedup = data_lines(lines).dropDuplicates(["export_id", "line_no"])
+    lines_dedup = dedupe_lines(data_lines(spread(lines, "export_id", "line_no")))
     tagged = lines_dedup.join(sides, "export_id", "inner")
     copies = tagged.groupBy("member_id", *EXPORT_FIELDS).agg(
         F.sum(F.col("_is_new").cast("bigint")).alias("_n_new"),

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from cellarlens.functions import html as page_reader
 from cellarlens.functions.urls import absolute_url, location_href, order_id_from_url
+from cellarlens.session import spread
 from cellarlens.schemas import (
     DOWNLOAD_DIR,
     NOTES_ONCLICK_MARK,
@@ -79,7 +80,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     Every input page gives one row, also when its HTML is NULL or cannot be read.
     """
-    return pages.select("page_id", "url", "html").mapInArrow(_parse_batches, PARSED)
+    return spread(pages.select("page_id", "url", "html"), "page_id").mapInArrow(_parse_batches, PARSED)
 
 
 def collapse(text: Column) -> Column:

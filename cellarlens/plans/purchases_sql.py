@@ -26,7 +26,7 @@ def _price(col: str) -> str:
     sign = f"regexp_extract({col}, '{_PRICE_RE}', 1)"
     text = f"{sign} || coalesce(nullif({whole}, ''), '0') || '.' || rpad(substr({frac}, 1, 3), 3, '0')"
     return (f"CASE WHEN regexp_matches({col}, '{_PRICE_RE}') AND length({whole}) + length({frac}) > 0 "
-            f"AND length({whole}) <= 16 THEN TRY_CAST(round(TRY_CAST({text} AS DECIMAL(38,3)), 2) AS DECIMAL(18,2)) END")
+            f"AND length(ltrim({whole}, '0')) <= 16 THEN TRY_CAST(round(TRY_CAST({text} AS DECIMAL(38,3)), 2) AS DECIMAL(18,2)) END")
 
 
 def _date(col: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarlens.functions.cleaning import null_token
+from cellarlens.session import spread
 from cellarlens.schemas import (
     BANNER_PREFIX,
     BYTE_ORDER_MARK,
@@ -50,11 +51,21 @@ def read_purchase_exports(lines: DataFrame) -> DataFrame:
     """One row per distinct (export_id, line_no) data line.
 
     A re-delivered file lands its lines twice under the same (export_id, line_no); those
-    copies count once. Repeated purchases on different line numbers all stay. Rows that
-    share the key are identical, so the deduplication keeps any one of them; its shuffle
-    is keyed on the nearly unique (export_id, line_no) pair and so cannot be skewed.
+    copies count once. Repeated purchases on different line numbers all stay.
     """
-    return data_lines(lines).dropDuplicates(["export_id", "line_no"])
+    return dedupe_lines(data_lines(spread(lines, "export_id", "line_no")))
+
+
+def dedupe_lines(lines: DataFrame) -> DataFrame:
+    """Keep one copy of each (export_id, line_no).
+
+    Landed rows sharing (export_id, line_no) are identical copies, so a distinct over
+    all columns keeps exactly one row per key. Unlike a keyed `dropDuplicates`, whose
+    first-value buffers for text force a sort-based aggregate, this runs as a hash
+    aggregate; and a hash partitioning on (export_id, line_no) already satisfies it, so
+    the shuffle stays keyed on the nearly unique pair and cannot be skewed.
+    """
+    return lines.distinct()
 
 
 def read_purchase_csv(spark: SparkSession, paths: str | Sequence[str], export_id: Column | None = None) -> DataFrame:
