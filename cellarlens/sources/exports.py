@@ -19,13 +19,18 @@ from cellarlens.schemas import (
 
 
 def is_banner(df: DataFrame) -> Column:
-    """The banner line: `#Download date:` (after one byte-order mark) and no other field."""
-    name = F.regexp_replace(F.col("product_name"), "^" + BYTE_ORDER_MARK, "")
+    """The banner line: `#Download date:` (after one byte-order mark) and no other field.
+
+    Null checks come first and the prefix test is a plain `startswith`, so the test is
+    cheap on the data lines that make up nearly all rows.
+    """
     others_null = None
     for field in EXPORT_FIELDS[1:]:
         cond = F.col(field).isNull()
         others_null = cond if others_null is None else others_null & cond
-    return F.coalesce(name.startswith(BANNER_PREFIX) & others_null, F.lit(False))
+    name = F.col("product_name")
+    prefixed = name.startswith(BANNER_PREFIX) | name.startswith(BYTE_ORDER_MARK + BANNER_PREFIX)
+    return F.coalesce(others_null & prefixed, F.lit(False))
 
 
 def is_header(df: DataFrame) -> Column:
