@@ -64,8 +64,8 @@ def count_by_price_band(purchases: DataFrame) -> DataFrame:
     """Rows in each of the five bands, zero for an empty band."""
     counted = purchases.where(F.col("price_category").isNotNull()).groupBy("price_category").agg(
         F.count(F.lit(1)).alias("purchases"))
-    bands = F.broadcast(band_table(purchases.sparkSession))
-    out = bands.join(counted, "price_category", "left")
+    # The counts have at most one row per band, so broadcasting them is bounded.
+    out = band_table(purchases.sparkSession).join(F.broadcast(counted), "price_category", "left")
     return out.select("price_category", "band_order",
                       F.coalesce("purchases", F.lit(0)).cast("bigint").alias("purchases"))
 
@@ -268,7 +268,7 @@ def purchase_report(purchases: DataFrame) -> DataFrame:
                          F.col("purchases").cast("string").alias("value"), "rank")
     band_counts = g.where((F.col("_g") == 5) & F.col("price_category").isNotNull()).select(
         "price_category", F.col("_n").alias("purchases"))
-    bands = F.broadcast(band_table(purchases.sparkSession)).join(band_counts, "price_category", "left").select(
+    bands = band_table(purchases.sparkSession).join(F.broadcast(band_counts), "price_category", "left").select(
         F.lit("price_band").alias("section"), F.col("price_category").alias("item"),
         F.coalesce("purchases", F.lit(0)).cast("string").alias("value"), F.col("band_order").alias("rank"))
     regions = g.where((F.col("_g") == 6) & F.col("region_code").isNotNull()).select(

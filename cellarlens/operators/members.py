@@ -158,3 +158,26 @@ def heavy_products(purchases: DataFrame, share: float = 0.01) -> DataFrame:
     return counted.where(F.col("_n") >= total * share).select(
         "product_code", F.col("_n").cast("double").alias("est_lines"))
 
+
+
+def spend_by_region_year(purchases: DataFrame) -> DataFrame:
+    """Spend and rows per region code and purchase year, for a regional trend chart."""
+    dated = purchases.where(F.col("purchase_year").isNotNull() & F.col("region_code").isNotNull())
+    return dated.groupBy("region_code", "purchase_year").agg(
+        F.count(F.lit(1)).alias("purchases"), spent().alias("spent"))
+
+
+def member_type_loyalty(purchases: DataFrame) -> DataFrame:
+    """Per member: the most bought wine type (ties by type) and its share of the member's rows.
+
+    Rows are first counted per (member, type); the ranking window then sees one row per
+    type a member bought, never the member's purchases themselves.
+    """
+    per_type = purchases.groupBy("member_id", "wine_type").agg(F.count(F.lit(1)).alias("_n"))
+    member = Window.partitionBy("member_id")
+    ranked = per_type.select(
+        "member_id", "wine_type", "_n", F.sum("_n").over(member).alias("_total"),
+        F.row_number().over(member.orderBy(F.desc("_n"), F.col("wine_type").cast("binary"))).alias("_rank"))
+    top = ranked.where(F.col("_rank") == 1)
+    return top.select("member_id", F.col("wine_type").alias("top_type"), F.col("_n").cast("bigint").alias("top_purchases"),
+                      F.col("_total").cast("bigint").alias("purchases"), (F.col("_n") / F.col("_total")).alias("share"))

@@ -171,6 +171,14 @@ def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return members.product_price_history(_current(spark, base_dir))
 
 
+def spend_by_region_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return members.spend_by_region_year(_current(spark, base_dir))
+
+
+def member_type_loyalty(spark: SparkSession, base_dir: str) -> DataFrame:
+    return members.member_type_loyalty(_current(spark, base_dir))
+
+
 def approx_price_quantiles_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return members.price_quantiles_by_type(_current(spark, base_dir))
 

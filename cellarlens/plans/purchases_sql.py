@@ -439,3 +439,16 @@ UNION ALL SELECT 'region', region_code, CAST(n AS VARCHAR), rk FROM (
   SELECT region_code, count(*) AS n, CAST(row_number() OVER (ORDER BY count(*) DESC, region_code) AS INT) AS rk
   FROM cp WHERE region_code IS NOT NULL GROUP BY region_code) WHERE rk <= 10
 """)
+
+SPEND_BY_REGION_YEAR_SQL = over_current("""
+SELECT region_code, purchase_year, count(*) AS purchases, coalesce(sum(purchase_price), 0) AS spent
+FROM cp WHERE purchase_year IS NOT NULL AND region_code IS NOT NULL GROUP BY region_code, purchase_year
+""")
+
+MEMBER_TYPE_LOYALTY_SQL = over_current("""
+SELECT member_id, top_type, top_purchases, purchases, top_purchases / purchases AS share FROM (
+  SELECT member_id, wine_type AS top_type, count(*) AS top_purchases,
+    sum(count(*)) OVER (PARTITION BY member_id) AS purchases,
+    row_number() OVER (PARTITION BY member_id ORDER BY count(*) DESC, wine_type) AS rk
+  FROM cp GROUP BY member_id, wine_type) WHERE rk = 1
+""")
