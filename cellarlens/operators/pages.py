@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cellarlens.functions import html as page_reader
 from cellarlens.functions.urls import absolute_url, location_href, order_id_from_url
-from cellarlens.session import spread
+from cellarlens.session import checkpointed, spread
 from cellarlens.schemas import (
     DOWNLOAD_DIR,
     NOTES_ONCLICK_MARK,
@@ -250,18 +250,18 @@ def crawl(pages_latest: DataFrame, parsed: DataFrame, seed: Column, max_depth: i
     nodes = pages_latest.select("url", "page_id")
     out_links = links_matching(parsed, "/").select(F.col("page_id").alias("_src_id"), F.col("url").alias("_dst"))
     src = nodes.select(F.col("url").alias("_src"), F.col("page_id").alias("_src_id"))
-    edges = out_links.join(src, "_src_id").join(nodes.select(F.col("url").alias("_dst")), "_dst").select(
-        "_src", "_dst").distinct().checkpoint(eager=True)
-    reached = nodes.where(seed).select("url", F.lit(0).alias("depth")).checkpoint(eager=True)
+    edges = checkpointed(out_links.join(src, "_src_id").join(nodes.select(F.col("url").alias("_dst")), "_dst").select(
+        "_src", "_dst").distinct())
+    reached = checkpointed(nodes.where(seed).select("url", F.lit(0).alias("depth")))
     frontier = reached
     depth = 0
     while depth < max_depth:
         depth += 1
         step = frontier.join(edges, frontier["url"] == edges["_src"]).select(F.col("_dst").alias("url")).distinct()
-        new = step.join(reached, "url", "left_anti").select("url", F.lit(depth).alias("depth")).checkpoint(eager=True)
+        new = checkpointed(step.join(reached, "url", "left_anti").select("url", F.lit(depth).alias("depth")))
         if new.isEmpty():
             break
-        reached = reached.unionByName(new).checkpoint(eager=True)
+        reached = checkpointed(reached.unionByName(new))
         frontier = new
     return reached.join(nodes, "url").select("url", "page_id", F.col("depth").cast("int"))
 

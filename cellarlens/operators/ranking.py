@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellarlens.session import checkpointed
+
 _POSITION_BITS = 33
 
 
@@ -32,8 +34,8 @@ def number_rows(df: DataFrame, partition_cols: Sequence[str], order: Sequence[Co
         .withColumn("_pid", F.shiftright("_mid", _POSITION_BITS))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)))
         .drop("_mid")
-        .checkpoint(eager=True)
     )
+    tagged = checkpointed(tagged)
     blocks = tagged.groupBy(*partition_cols, "_pid").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*partition_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellarlens.operators import documents as D
 from cellarlens.operators import pages as P
 from cellarlens.schemas import ORDER_DETAILS_PATH, ORDER_HISTORY_PATH, ORDER_RECORD_SCHEMA
-from cellarlens.session import load_table, new_output_dir
+from cellarlens.session import checkpointed, load_table, new_output_dir
 from cellarlens.sources.sinks import read_table, write_table
 
 
@@ -138,7 +138,7 @@ def pages_fetch_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def crawl_reachable_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """URLs reachable by links from each account's first order-history page, with link distance."""
     latest = P.latest_fetch(_pages(spark, base_dir))
-    parsed = P.parse_pages(latest).checkpoint(eager=True)
+    parsed = checkpointed(P.parse_pages(latest))
     seed = F.col("url").contains(ORDER_HISTORY_PATH) & ~F.col("url").contains("page=")
     return P.crawl(latest, parsed, seed)
 
@@ -178,7 +178,7 @@ def order_document_status(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = _pages(spark, base_dir)
     parsed_all = P.parse_pages(pages)
     latest_ids = P.latest_fetch(pages).select("page_id")
-    parsed_latest = parsed_all.join(latest_ids, "page_id", "inner").checkpoint(eager=True)
+    parsed_latest = checkpointed(parsed_all.join(latest_ids, "page_id", "inner"))
     orders = P.order_fields(parsed_latest).select("order_number")
     latest_links = P.document_links(parsed_latest)
     matches = D.match_latest_document(P.document_links(parsed_all), D.list_documents(_files(spark, base_dir)))
@@ -198,7 +198,7 @@ def order_scrape(spark: SparkSession, base_dir: str) -> DataFrame:
     files of the followed orders, then returns one row per followed link with a record.
     """
     latest = P.latest_fetch(_pages(spark, base_dir))
-    parsed = P.parse_pages(latest).checkpoint(eager=True)
+    parsed = checkpointed(P.parse_pages(latest))
     history = P.classify_pages(parsed).where("is_history").select("page_id")
     links = P.view_buttons(parsed.join(history, "page_id", "inner")).select(
         F.col("page_id").alias("history_page_id"), "pos", F.col("url").alias("_link"))

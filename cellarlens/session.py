@@ -44,6 +44,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     unsplittable ones are spread before row-wise work. Partitioning on the keys a later
     deduplication or join groups by lets that step reuse this partitioning.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
@@ -70,6 +72,16 @@ def shared_dir(spark: SparkSession) -> str:
     return made
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` computed once and stored in the shared checkpoint folder, with its lineage cut.
+
+    Later stages and retries read the stored partitions instead of recomputing them, so
+    a lost executor costs only its own tasks.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of `job`, unique to that run, under the shared folder."""
     path = f"{shared_dir(spark)}/cellarlens/{job}/run-{uuid.uuid4().hex}"
