@@ -48,3 +48,12 @@ def archive_path(kind: Column, order_id: Column, root: str = DOWNLOAD_DIR) -> Co
     """Canonical archive name of a matched receipt or notes document."""
     return (F.when(kind == "receipt", F.concat(F.lit(f"{root}/receipts/receipt_"), order_id, F.lit(".pdf")))
             .when(kind == "notes", F.concat(F.lit(f"{root}/wine_notes/wine_notes_"), order_id, F.lit(".pdf"))))
+
+
+def document_path(kind: Column, key: Column, root: str = DOWNLOAD_DIR) -> Column:
+    """Where a document is filed: receipts and notes by order id under `root`, page
+    snapshots by order number under `order_details`; an empty or NULL number gives
+    `unknown_order.pdf`."""
+    number = F.coalesce(F.nullif(key, F.lit("")), F.lit("unknown_order"))
+    return (F.when(kind == "snapshot", F.concat(F.lit("order_details/"), number, F.lit(".pdf")))
+            .otherwise(archive_path(kind, key, root)))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellarlens.functions import html as page_reader
-from cellarlens.functions.urls import absolute_url, location_href, order_id_from_url
+from cellarlens.functions.urls import absolute_url, document_path, location_href, order_id_from_url
 from cellarlens.session import checkpointed, spread
 from cellarlens.schemas import (
     DOWNLOAD_DIR,
@@ -202,7 +202,7 @@ def order_records(parsed: DataFrame) -> DataFrame:
     """The nine-field order record of every page with an order marker."""
     marked = parsed.where(F.col("marker").isNotNull())
     number = strip_order_label(collapse(F.col("marker")))
-    pdf = F.concat(F.lit("order_details/"), F.when(number == "", F.lit("unknown_order")).otherwise(number), F.lit(".pdf"))
+    pdf = document_path(F.lit("snapshot"), number)
     products = F.transform(F.filter("anchors", lambda a: a["href"].contains(PRODUCT_PATH)),
                            lambda a: absolute_url(F.col("url"), a["href"]))
     return marked.select(

@@ -110,3 +110,27 @@ def test_read_purchase_csv(spark, tmp_path):
     names = sorted({r.product_name for r in rows})
     assert names == ["#1 Red 2020", "Côte Rouge, Maison A 2018", 'The "Old" Vine 2015']
     assert sorted({r.export_id for r in rows}) == [1, 2]
+
+
+def test_filter_state_helpers(spark):
+    from cellarlens.operators.dashboard import detail_columns, filter_state
+
+    cleaned = clean_lines(read_purchase_exports(_lines(spark, LINES)), _categories(spark))
+    assert filter_state(cleaned).count() == cleaned.where("purchase_year IS NOT NULL").count()
+    assert sorted(r.line_no for r in filter_state(cleaned, "Rhône", "Under £10", 2020, 2020).collect()) == [4, 5]
+    assert filter_state(cleaned, "rhône").count() == 0
+    assert filter_state(cleaned, year_from=2022, year_to=2021).count() == 0
+    assert detail_columns(cleaned).columns == ["product_name", "product_code", "purchase_date", "purchase_price",
+                                               "wine_type", "vintage", "region_code"]
+
+
+def test_document_paths(spark):
+    from pyspark.sql import functions as F
+
+    from cellarlens.functions.urls import document_path
+
+    rows = spark.createDataFrame([("receipt", "1001"), ("notes", "1001"), ("snapshot", "TWSWEB-1"), ("snapshot", ""),
+                                  ("snapshot", None)], "kind string, key string")
+    got = [r.p for r in rows.select(document_path(F.col("kind"), F.col("key")).alias("p")).collect()]
+    assert got == ["Data/receipts/receipt_1001.pdf", "Data/wine_notes/wine_notes_1001.pdf", "order_details/TWSWEB-1.pdf",
+                   "order_details/unknown_order.pdf", "order_details/unknown_order.pdf"]
