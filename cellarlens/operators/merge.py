@@ -26,16 +26,33 @@ def newest_exports(exports: DataFrame) -> DataFrame:
     return best.select("member_id", F.col("_n.export_id").alias("export_id"))
 
 
+LINE_SALTS = 16
+
+
+def lines_of(lines: DataFrame, exports: DataFrame, salts: int = LINE_SALTS) -> DataFrame:
+    """Data lines of the listed exports, joined to the export columns, copies removed.
+
+    The join is salted: each line gets a salt from its line number and each export row
+    is repeated once per salt, so when the export side is too large to broadcast, the
+    sort-merge join is keyed on (export_id, salt) and one very large export is spread
+    over `salts` tasks. The deduplication that follows is satisfied by the same
+    partitioning and adds no shuffle. When the export side is broadcast, the salt
+    costs only the repeated export rows.
+    """
+    salt = F.pmod(F.xxhash64("line_no"), F.lit(salts)).cast("int")
+    salted_lines = spread(data_lines(lines).withColumn("_salt", salt), "export_id", "_salt")
+    salted_exports = exports.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    joined = salted_lines.join(salted_exports, ["export_id", "_salt"], "inner")
+    return dedupe_lines(joined).drop("_salt")
+
+
 def merge_exports(lines: DataFrame, exports: DataFrame, categories: DataFrame) -> DataFrame:
     """Clean lines of each member's newest export, with the member id in front.
 
     Lines of exports not listed, and of older exports, are dropped by the join before
-    the deduplication of re-delivered lines. The deduplication is keyed on the nearly
-    unique (export_id, line_no), so its shuffle is even however skewed exports are.
+    the deduplication of re-delivered lines, so only current lines are shuffled.
     """
-    newest = newest_exports(exports)
-    current = data_lines(spread(lines, "export_id", "line_no")).join(newest, "export_id", "inner")
-    current = dedupe_lines(current)
+    current = lines_of(lines, newest_exports(exports))
     cleaned = clean_lines(current.select("member_id", "export_id", "line_no", *EXPORT_FIELDS), categories)
     return cleaned
 
@@ -89,8 +106,7 @@ def export_changes(lines: DataFrame, exports: DataFrame) -> DataFrame:
         F.max(F.when(F.col("_rank") == 2, F.col("downloaded_at"))).alias("_old_downloaded"),
     ).where(F.col("old_export_id").isNotNull())
     sides = ranked.select("member_id", "export_id", (F.col("_rank") == 1).alias("_is_new"))
-    lines_dedup = dedupe_lines(data_lines(spread(lines, "export_id", "line_no")))
-    tagged = lines_dedup.join(sides, "export_id", "inner")
+    tagged = lines_of(lines, sides)
     copies = tagged.groupBy("member_id", *EXPORT_FIELDS).agg(
         F.sum(F.col("_is_new").cast("bigint")).alias("_n_new"),
         F.sum((~F.col("_is_new")).cast("bigint")).alias("_n_old"),

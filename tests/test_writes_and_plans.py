@@ -62,3 +62,20 @@ def test_reader_dedup_is_the_only_shuffle(spark):
     base = data_dir("odd")
     plan = _plan(read_purchase_exports(load_table(spark, base, "purchase_lines")))
     assert plan.count("Exchange") == 1
+
+
+def test_export_join_is_salted_without_broadcast(spark):
+    base = data_dir("odd")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current = merge.current_purchases(load_table(spark, base, "purchase_lines"), load_table(spark, base, "exports"),
+                                          load_table(spark, base, "category_codes"))
+        plan = _plan(current)
+        assert "SortMergeJoin [export_id" in plan and "_salt" in plan
+        # One exchange on each side of the join; the deduplication reuses the lines side.
+        assert plan.count("Exchange hashpartitioning(export_id") == 2
+        assert sorted(current.collect()) == sorted(merge.current_purchases(
+            load_table(spark, base, "purchase_lines"), load_table(spark, base, "exports"),
+            load_table(spark, base, "category_codes")).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
