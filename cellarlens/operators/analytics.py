@@ -98,7 +98,10 @@ def price_histogram(purchases: DataFrame, bins: int = 20) -> DataFrame:
     """
     per_price = purchases.where(F.col(PRICE).isNotNull()).groupBy(cents(F.col(PRICE)).alias("_p")).agg(
         F.count(F.lit(1)).alias("_n"))
-    bounds = per_price.select(F.struct(F.min("_p").alias("lo"), F.max("_p").alias("hi"))).scalar()
+    # The subquery reads every column of the per-price counts, so it has the same plan as
+    # the main query's input and adaptive execution reuses that shuffle for both.
+    bounds = per_price.select(
+        F.struct(F.min("_p").alias("lo"), F.max("_p").alias("hi"), F.sum("_n").alias("rows"))).scalar()
     return histogram_from(per_price, bounds["lo"], bounds["hi"], bins, F.col("_n"))
 
 

@@ -112,26 +112,22 @@ def drink_window_status(purchases: DataFrame, as_of_year: int = 2026) -> DataFra
 def product_price_history(purchases: DataFrame) -> DataFrame:
     """Rows, members, price range, distinct prices and date range per product code.
 
-    Distinct members and prices come from a pre-aggregation on (code, member, price),
-    so a product bought by a third of all lines is combined map-side, not in one task.
+    The purchases are pre-aggregated once on (code, member, price), so a product bought
+    by a third of all lines is combined map-side; the distinct member and price counts
+    then run over that much smaller aggregate in one further aggregation.
     """
     coded = purchases.where(F.col("product_code").isNotNull())
     fine = coded.groupBy("product_code", "member_id", "purchase_price").agg(
         F.count(F.lit(1)).alias("_n"), F.min("purchase_date").alias("_d0"), F.max("purchase_date").alias("_d1"))
-    by_member = fine.groupBy("product_code", "member_id").agg(
-        F.sum("_n").alias("_n"), F.min("purchase_price").alias("_p0"), F.max("purchase_price").alias("_p1"),
-        F.min("_d0").alias("_d0"), F.max("_d1").alias("_d1"))
-    prices = fine.select("product_code", "purchase_price").distinct().groupBy("product_code").agg(
-        F.count("purchase_price").cast("bigint").alias("distinct_prices"))
-    summary = by_member.groupBy("product_code").agg(
+    return fine.groupBy("product_code").agg(
         F.sum("_n").cast("bigint").alias("lines"),
-        F.count(F.lit(1)).cast("bigint").alias("members"),
-        F.min("_p0").alias("min_price"), F.max("_p1").alias("max_price"),
-        F.min("_d0").alias("first_date"), F.max("_d1").alias("last_date"),
+        F.count_distinct("member_id").cast("bigint").alias("members"),
+        F.min("purchase_price").alias("min_price"),
+        F.max("purchase_price").alias("max_price"),
+        F.count_distinct("purchase_price").cast("bigint").alias("distinct_prices"),
+        F.min("_d0").alias("first_date"),
+        F.max("_d1").alias("last_date"),
     )
-    out = summary.join(prices, "product_code", "inner")
-    return out.select("product_code", "lines", "members", "min_price", "max_price", "distinct_prices",
-                      "first_date", "last_date")
 
 
 def price_quantiles_by_type(purchases: DataFrame, accuracy: int = 10000) -> DataFrame:
