@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from cellarlens.functions.cleaning import null_token, parse_price, parse_purchase_date, region_code
 from cellarlens.schemas import BANNER_PREFIX, BYTE_ORDER_MARK, EXPORT_FIELDS
+from cellarlens.session import spread
 from cellarlens.sources.exports import is_banner, is_header
 
 
 def export_quality(lines: DataFrame, exports: DataFrame, categories: DataFrame) -> DataFrame:
     """One row per listed export with line counts, parse failures and file-level checks.
 
-    The lines are grouped once on (export_id, line_no), which both finds re-delivered
-    lines and deduplicates them, and once more per export with map-side combining.
+    Rows sharing (export_id, line_no) are identical copies, so one hash aggregation
+    over all columns both counts copies (finding re-delivered lines) and deduplicates;
+    a second aggregation per export combines map-side.
     """
-    keyed = lines.groupBy("export_id", "line_no").agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(f).alias(f) for f in EXPORT_FIELDS])
+    keyed = spread(lines, "export_id", "line_no").groupBy("export_id", "line_no", *EXPORT_FIELDS).agg(
+        F.count(F.lit(1)).alias("_copies"))
     banner = is_banner(keyed)
     data = ~banner & ~is_header(keyed)
     name, code = null_token(F.col("product_name")), null_token(F.col("product_code"))
