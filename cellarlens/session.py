@@ -60,8 +60,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 
     Jobs write their tables and streaming checkpoints below it. When the setting is
-    missing on a local session, a fresh folder is created and set; a cluster session
-    without the setting is an error, since a machine-local folder is not shared.
+    missing on a local session, a fresh folder is created and kept as the session's
+    checkpoint folder; a cluster session without the setting is an error, since a
+    machine-local folder is not shared.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -71,7 +72,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     made = tempfile.mkdtemp(prefix="cellarlens-")
-    spark.conf.set("spark.checkpoint.dir", made)
     spark.sparkContext.setCheckpointDir(made)
     return made
 
