@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
+from collections.abc import Callable, Iterator
 from types import ModuleType
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from cellarlens.session import shared_dir
 
 # A word is a run of characters other than the space and the five ASCII controls TAB to CR.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# Results go back to Spark after so many texts, which bounds what a task holds.
+ROWS_AT_ONCE = 256
 
 
 def ship_by_value(module: ModuleType) -> None:
@@ -20,6 +27,9 @@ def ship_by_value(module: ModuleType) -> None:
     cloudpickle.register_pickle_by_value(module)
 
 
+ship_by_value(sys.modules[__name__])
+
+
 def stored(df: DataFrame) -> DataFrame:
     """`df` computed once, written below the shared folder and read back.
 
@@ -50,3 +60,26 @@ def packed(docs: DataFrame, **columns: Column) -> DataFrame:
     Operators add their results beside `row`, so input columns of any name are safe.
     """
     return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *[c.alias(n) for n, c in columns.items()])
+
+
+def text_function(prepare: Callable[[], Callable[[bytes | None], object]], returns: str) -> Callable[[Column], Column]:
+    """A column function that computes one value per text, in Arrow batches.
+
+    `prepare` runs once per task and gives the function that takes a text's UTF-8 bytes.
+    The result counts as not repeatable, so that Spark computes it once per row.
+    """
+    kind = to_arrow_type(T.DataType.fromDDL(returns))
+
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = prepare()
+        for texts in batches:
+            for start in range(0, len(texts), ROWS_AT_ONCE):
+                yield pa.array([function(text.as_py()) for text in texts[start : start + ROWS_AT_ONCE]], kind)
+
+    udf = F.arrow_udf(compute, returns, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return lambda text: udf(text.cast("binary"))
+
+
+def sample_rows(rows: DataFrame, key: Column, n: int) -> DataFrame:
+    """The `n` rows whose keys hash lowest: a sample that is the same in every run."""
+    return rows.orderBy(F.xxhash64(key), key).limit(n)
