@@ -105,4 +105,4 @@ def score_column(trees: Trees) -> Callable[[Column], Column]:
             rows = batch.flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
             yield pa.array(trees.probability(rows) if len(batch) else [], pa.float64())
 
-    return F.arrow_udf(compute, "double", F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(compute, "double").asNondeterministic()

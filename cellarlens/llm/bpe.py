@@ -6,8 +6,7 @@ for every character from everywhere. Each merge `u v -> w` then puts a gadget in
 the state after `u` loses its arc `v`, every state with an arc `u` gets an arc `w`, and the
 state after `w` starts as a copy of the state after `v`.
 
-A word has one path through the automaton that spells it, found from left to right by the
-last token of each prefix. As states times tokens would be billions of arcs, an arc is worked
+A word has one path through the automaton that spells it, found from left to right. As states times tokens would be billions of arcs, an arc is worked
 out from the gadgets when it is first needed and then kept in the transition table.
 Decoding emits the labels of the arcs.
 """
@@ -17,6 +16,7 @@ from __future__ import annotations
 import json
 import sys
 import unicodedata
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -29,9 +29,12 @@ ship_by_value(sys.modules[__name__])
 
 WORD_END = "</w>"
 NEVER = 1 << 62
+NUMBER = "I"  # 32 bits without a sign
 #: Words and arcs that a task keeps; beyond that it starts afresh, with the same results.
 KEPT_WORDS, KEPT_ARCS = 400_000, 1_000_000
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
+#: Python splits texts at these controls, which are no white space here.
+CONTROLS = regex.compile("[\x1c-\x1f]")
 
 
 def byte_letters() -> dict[str, str]:
@@ -51,70 +54,88 @@ class Automaton:
         for token, number in vocabulary.items():
             last = token.endswith(WORD_END)
             (self.final if last else self.inner)[token.removesuffix(WORD_END).translate(letters)] = number
-        self.longest = max(map(len, [*self.inner, *self.final]))
-        self.born = dict.fromkeys(self.labels, -1)
-        self.parts: dict[int, tuple[int, int]] = {}
-        self.gadgets: dict[tuple[int, int], int] = {}
+        size = max(self.labels) + 1
+        self.born, self.first, self.second = [-1] * size, [-1] * size, [-1] * size
+        self.gadgets: dict[int, int] = {}
         for time, (left, right) in enumerate(merges):
-            made, pair = vocabulary[left + right], (vocabulary[left], vocabulary[right])
-            self.born[made], self.parts[made], self.gadgets[pair] = time, pair, time
-        self.arcs: dict[tuple[int, int], bool] = {}
+            made, u, v = vocabulary[left + right], vocabulary[left], vocabulary[right]
+            self.born[made], self.first[made], self.second[made] = time, u, v
+            self.gadgets[u << 32 | v] = time
+        self.arcs: dict[int, bool] = {}
+
+        # the longest token that starts each beginning of a token, and the next shorter one
+        self.beginnings: dict[str, int] = {}
+        self.sizes, self.shorter = [0] * size, [-1] * size
+        for text in sorted({text[:k] for text in [*self.inner, *self.final] for k in range(1, len(text) + 1)}, key=len):
+            below = self.beginnings.get(text[:-1], -1)
+            for token in (self.inner.get(text), self.final.get(text)):
+                if token is not None:
+                    self.sizes[token], self.shorter[token] = len(text), below
+            self.beginnings[text] = self.inner.get(text, below)
 
     def has_arc(self, state: int, token: int) -> bool:
         """Whether `token` may follow in the state after another token."""
-        known = self.arcs.get((state, token))
+        arc = state << 32 | token
+        known = self.arcs.get(arc)
         if known is None:
             if len(self.arcs) >= KEPT_ARCS:
                 self.arcs.clear()
-            known = self.arcs[state, token] = self._compile(state, token)
+            known = self.arcs[arc] = self._compile(state, token)
         return known
 
     def _compile(self, state: int, token: int) -> bool:
         """Follow the arc back through the gadgets that made it, to arcs between characters."""
-        until = NEVER
-        while self.gadgets.get((state, token), NEVER) >= until or (state, token) not in self.gadgets:
-            until = max(self.born[state], self.born[token])
-            if until < 0:
-                return True
-            if self.born[token] > self.born[state]:
-                first, second = self.parts[token]
-                if state == first == second:
+        born, first, second, gadget, until = self.born, self.first, self.second, self.gadgets.get, NEVER
+        while gadget(state << 32 | token, NEVER) >= until:
+            if born[token] > born[state]:
+                until = born[token]
+                if state == first[token] == second[token]:
                     return False
-                token = first
+                token = first[token]
             else:
-                first, second = self.parts[state]
-                state, token = second, first if token == state else token
+                until = born[state]
+                if until < 0:
+                    return True
+                state, token = second[state], first[state] if token == state else token
         return False
 
     def encode(self, word: str) -> list[int]:
-        """The tokens of one word, given with one character for each of its bytes."""
-        end = len(word)
-        last, begin = [-1] * (end + 1), [0] * (end + 1)
-        for stop in range(1, end + 1):
-            tokens = self.final if stop == end else self.inner
-            for start in range(max(0, stop - self.longest), stop):
-                token = tokens.get(word[start:stop])
-                if token is not None and (not start or self.has_arc(last[start], token)):
-                    last[stop], begin[stop] = token, start
+        """The tokens of one word, given with one character for each of its bytes.
+
+        The walk takes the longest token that has an arc and steps back from dead ends. It
+        comes to no place twice, as one path at most spells each beginning of the word.
+        """
+        beginnings, final, shorter, sizes, arcs = self.beginnings.get, self.final.get, self.shorter, self.sizes, self.arcs.get
+        path, at, end, state = [], 0, len(word), -1
+        while at < end:
+            token = final(word[at:], -1)
+            if token < 0:
+                stop = at + 1
+                while stop < end and (longer := beginnings(word[at:stop])) is not None:
+                    token, stop = longer, stop + 1
+            while True:
+                while token >= 0 and state >= 0 and not (arcs(state << 32 | token) or self.has_arc(state, token)):
+                    token = shorter[token]
+                if token >= 0:
                     break
-        path = []
-        while end:
-            path.append(last[end])
-            end = begin[end]
-        return path[::-1]
+                at -= sizes[state]
+                path.pop()
+                token, state = shorter[state], path[-1] if path else -1
+            path.append(token)
+            at, state = at + sizes[token], token
+        return path
 
 
-class WordTable(dict):
-    """Word to the bytes of its token ids, filled by the automaton."""
+class Table(dict):
+    """Text to the bytes of its token ids, filled by a function when first asked."""
 
-    def __init__(self, automaton: Automaton):
-        self.automaton = automaton
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, text: str) -> bytes:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        ids = np.array(self.automaton.encode(word.encode().decode("latin-1")), "<u4").tobytes()
-        self[word] = ids
+        ids = self[text] = self.encode(text)
         return ids
 
 
@@ -131,7 +152,9 @@ class Codec:
         self.labels = self.automaton.labels | {number: text for text, number in special.items()}
         self.special = {text: np.array([number], "<u4").tobytes() for text, number in special.items()}
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        self.words, self.table = regex.compile(WORDS), WordTable(self.automaton)
+        pattern, encode = regex.compile(WORDS), self.automaton.encode
+        self.words = Table(lambda word: array(NUMBER, encode(word.encode().decode("latin-1"))).tobytes())
+        self.runs = Table(lambda run: b"".join(map(self.words.__getitem__, pattern.findall(run))))
 
     def encode(self, text: str) -> bytes:
         """The token ids as little-endian 32-bit numbers."""
@@ -143,7 +166,9 @@ class Codec:
         if not text.isascii():
             # a sigma stays the same at the end of a word
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
-        return b"".join(map(self.table.__getitem__, self.words.findall(text.lower())))
+        text = text.lower()
+        # no word goes across white space, so the runs between are looked up whole
+        return self.runs.encode(text) if CONTROLS.search(text) else b"".join(map(self.runs.__getitem__, text.split()))
 
     def decode(self, ids: bytes) -> str:
         """The labels of the tokens, with a blank between them."""

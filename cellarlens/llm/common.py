@@ -76,7 +76,7 @@ def text_function(prepare: Callable[[], Callable[[bytes | None], object]], retur
             for start in range(0, len(texts), ROWS_AT_ONCE):
                 yield pa.array([function(text.as_py()) for text in texts[start : start + ROWS_AT_ONCE]], kind)
 
-    udf = F.arrow_udf(compute, returns, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    udf = F.arrow_udf(compute, returns).asNondeterministic()
     return lambda text: udf(text.cast("binary"))
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarlens.llm import exact_dedup, mixing, pseudonyms, sharding
+from cellarlens.llm import (
+    bpe, exact_dedup, language_id, license_scan, mixing, near_duplicates, pseudonyms, quality, sharding, url_filter,
+)
 from cellarlens.llm.common import WORD_PATTERN
 from cellarlens.session import load_table
 
@@ -15,6 +19,11 @@ MIX_SEED = 20
 SHARDS = 8
 SHARD_SEED = 7
 PSEUDONYM_KEY = "corpus-pseudonyms-1"
+BLOCKED = ("net/", "example.com/de/")
+ALLOWED = ("example.net/en/", "org/fr/")
+#: Name parts of hosts that serve as labelled examples of URLs to block.
+UNWANTED = ("ads", "adult", "bets", "casino", "pills", "spam")
+TOKENIZER = "word_bpe_49k.json"
 
 
 def mix(docs: DataFrame) -> DataFrame:
@@ -60,3 +69,79 @@ def pseudonymise_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text with its personal data replaced by pseudonyms."""
     docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(docs, F.col("text"), PSEUDONYM_KEY).select("row.doc_id", F.col("safe_text").alias("text"), "n_replaced")
+
+
+def judge(docs: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality verdicts for `docs`, learned from the labelled documents among them."""
+    labels = load_table(spark, base_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    return quality.judge_quality(docs, F.col("text"), quality.fit_quality(docs, F.col("doc_id"), F.col("text"), labels))
+
+
+def judge_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text statistics and whether it is good enough to keep."""
+    docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
+    return judge(docs, spark, base_dir).select("row.doc_id", "*").drop("row")
+
+
+def scan_document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licenses that every document names, and where."""
+    docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = license_scan.scan_licenses(docs, F.col("text"))
+    base, notices = F.col("phrases"), F.col("notices")
+    labels = F.array_sort(F.array_distinct(F.concat("phrases.label", "notices.label")))
+    closeness = F.transform(notices, lambda n: 1 - n["edits"] / (n["edits"] + 6 * n["n_words"]))
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min("phrases.word").alias("first_word"),
+        F.array_max("phrases.word").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("phrases.label")), ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"),
+        F.when(F.size(base) > 0, 1.0).otherwise(F.coalesce(F.array_max(closeness), F.lit(0.0))).alias("score"),
+    )
+
+
+def judge_page_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each page's URL is blocked, by the list rules or by how it is written."""
+    pages = load_table(spark, base_dir, "pages").select("page_id", "url")
+    unwanted = url_filter.host_and_path(F.col("url"))[0].rlike(rf"(^|[.-])({'|'.join(UNWANTED)})([.-]|$)")
+    labelled = pages.select("url", unwanted.cast("int").alias("blocked"))
+    judged = url_filter.judge_urls(pages, F.col("url"), BLOCKED, ALLOWED, labelled)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict", "score")
+
+
+def identify_document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the labelled documents."""
+    docs = load_table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language_id.fit_languages(docs.where(~held_out), F.col("doc_id"), F.col("text"), F.col("lang"))
+    found = language_id.identify_languages(docs.select("doc_id", "text"), F.col("text"), model)
+    return found.select(
+        "row.doc_id",
+        (F.crc32(F.col("row.doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out"),
+        F.col("lang").alias("lang_pred"), "score", "ambiguous",
+    )
+
+
+def link_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's class of near-duplicates and its number of links."""
+    docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
+    return near_duplicates.link_near_duplicates(docs, F.col("doc_id"), F.col("text"))
+
+
+def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """Each document's number of tokens and digests of its token ids and decoded text."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    coded = bpe.encode_texts(docs, F.col("text"), bpe.load_tokenizer(path))
+    return coded.select(
+        "row.doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded to tokens and decoded again."""
+    return encode(load_table(spark, base_dir, "documents").select("doc_id", "text"))
