@@ -23,7 +23,7 @@ import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarlens.llm.common import ship_by_value, stored, text_function
+from cellarlens.llm.common import likely_among, ship_by_value, stored, text_function
 from cellarlens.llm.components import component_roots
 
 ship_by_value(sys.modules[__name__])
@@ -162,13 +162,13 @@ def link_near_duplicates(
     h1, h2 = F.xxhash64("digest"), F.xxhash64(F.lit(1), "digest")
     shared = in_bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(h1).alias("x1"), F.bit_xor(h2).alias("x2")).where("n > 1")
     groups = stored(shared.groupBy("n", "x1", "x2").agg(F.min("band").alias("band")).select("band", "n"))
-    joined = in_bands.join(groups, "band").groupBy("digest").agg(F.collect_set(F.struct("band", "n")).alias("groups"))
+    joined = likely_among(in_bands, F.col("band"), groups.select("band")).join(groups, "band").groupBy("digest").agg(F.collect_set(F.struct("band", "n")).alias("groups"))
     candidates = stored(joined.join(sets, "digest"))
 
     grams = text_function(lambda: lambda raw: shingles(raw, words).tobytes(), "binary")
     digest = text_function(lambda: lambda raw: hashlib.blake2b(raw, digest_size=16).digest() if raw else None, "binary")
     members = (
-        rows_in.join(candidates, F.col("doc_id") == F.col("member"))
+        likely_among(rows_in, F.col("doc_id"), candidates.select("member")).join(candidates, F.col("doc_id") == F.col("member"))
         .select("digest", "member", "copies", "groups", grams(F.col("text")).alias("grams"))
         .where(F.col("digest") == digest(F.col("grams")))
         .select("digest", "member", "copies", "grams", F.col("groups.band").alias("joined"), F.explode("groups").alias("g"))
