@@ -45,7 +45,7 @@ def codewords(n_languages: int, seed: int = 0) -> np.ndarray:
     """
     if n_languages <= 5:
         splits = range(1, 1 << max(n_languages - 1, 0)) if n_languages > 1 else range(1)
-        return np.array([[1 if split >> k & 1 else -1 for split in splits] for k in range(n_languages)], float).reshape(n_languages, -1)
+        return np.array([[1 if split >> k & 1 else -1 for split in splits] for k in range(n_languages)], float).reshape(n_languages, len(splits))
     rng, width = np.random.default_rng(seed), 12 * bits_for(n_languages)
     draws = [rng.choice([-1.0, 1.0], (n_languages, width)) for _ in range(200)]
     return max(draws, key=lambda code: -np.max(code @ code.T - 2 * width * np.eye(n_languages)))

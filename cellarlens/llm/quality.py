@@ -72,7 +72,11 @@ def measure(raw: bytes | None) -> tuple:
 
 
 _FIELDS = [field.split()[0] for field in STATISTICS.split(", ")]
-text_statistics = text_function(lambda: lambda raw: dict(zip(_FIELDS, measure(raw), strict=True)), STATISTICS)
+
+
+def text_statistics(text: Column) -> Column:
+    """The statistics of each text as a struct of the fields in `STATISTICS`."""
+    return text_function(lambda: lambda raw: dict(zip(_FIELDS, measure(raw), strict=True)), STATISTICS)(text)
 
 
 def fit_quality(docs: DataFrame, doc_id: Column, text: Column, labels: DataFrame, sample: int = 20_000) -> Trees:
