@@ -105,19 +105,24 @@ def price_histogram(purchases: DataFrame, bins: int = 20) -> DataFrame:
     return histogram_from(per_price, bounds["lo"], bounds["hi"], bins, F.col("_n"))
 
 
+def price_bin(pence: Column, lo: Column, span: Column, bins: int) -> Column:
+    """The bin of a price, before the top edge is put into the last bin; exact for any price."""
+    return F.call_function("div", (pence - lo).cast("decimal(28,0)") * bins, span.cast("decimal(28,0)"))
+
+
 def histogram_from(priced: DataFrame, lo: Column, hi: Column, bins: int, count: Column | None = None) -> DataFrame:
     """Bin pence prices `_p` given the bounds; `count` weights rows (default 1 each)."""
     span = hi - lo
     bin_no = F.when(span == 0, F.lit(0)).otherwise(
-        F.least(F.lit(bins - 1), F.floor((F.col("_p") - lo) * bins / span))).cast("int")
+        F.least(F.lit(bins - 1), price_bin(F.col("_p"), lo, span, bins))).cast("int")
     weight = count if count is not None else F.lit(1)
     binned = priced.select(bin_no.alias("bin"), lo.alias("_lo"), span.alias("_span"), weight.alias("_w"))
     grouped = binned.groupBy("bin").agg(
         F.first("_lo").alias("_lo"), F.first("_span").alias("_span"), F.sum("_w").cast("bigint").alias("purchases"))
     return grouped.select(
         "bin",
-        ((F.col("_lo") + F.col("bin") * F.col("_span") / bins) / 100).cast("double").alias("bin_low"),
-        ((F.col("_lo") + (F.col("bin") + 1) * F.col("_span") / bins) / 100).cast("double").alias("bin_high"),
+        ((F.col("_lo") + F.col("bin") * F.col("_span").cast("double") / bins) / 100).cast("double").alias("bin_low"),
+        ((F.col("_lo") + (F.col("bin") + 1) * F.col("_span").cast("double") / bins) / 100).cast("double").alias("bin_high"),
         "purchases",
     )
 
@@ -158,7 +163,7 @@ def region_labels(purchases: DataFrame, categories: DataFrame) -> DataFrame:
     """Every distinct region code with its wine type, whether the dictionary knows it, and rows."""
     counted = purchases.groupBy("region_code").agg(
         F.first("wine_type").alias("wine_type"), F.count(F.lit(1)).alias("purchases"))
-    known = F.broadcast(categories.select(F.col("prefix").alias("_prefix")))
+    known = categories.select(F.col("prefix").alias("_prefix"))
     joined = counted.join(known, counted["region_code"] == known["_prefix"], "left")
     return joined.select("region_code", "wine_type", F.col("_prefix").isNotNull().alias("known"), "purchases")
 

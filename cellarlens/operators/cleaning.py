@@ -32,7 +32,7 @@ def label_category(df: DataFrame, categories: DataFrame) -> DataFrame:
     The dictionary maps two-character prefixes, so it is bounded and is broadcast; the
     lookup is a map-side hash join with no shuffle of the purchases.
     """
-    labels = F.broadcast(categories.select(F.col("prefix").alias("_prefix"), F.col("label").alias("_label")))
+    labels = categories.select(F.col("prefix").alias("_prefix"), F.col("label").alias("_label"))
     joined = df.join(labels, df["region_code"] == labels["_prefix"], "left")
     return joined.withColumn(
         "wine_type", F.coalesce(F.col("_label"), F.col("region_code"), F.lit("Other"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from cellarlens.functions.cleaning import parse_purchase_date
 from cellarlens.operators.cleaning import clean_lines
 from cellarlens.schemas import EXPORT_FIELDS
-from cellarlens.session import spread
 from cellarlens.sources.exports import data_lines, dedupe_lines
 
 
@@ -40,7 +39,7 @@ def lines_of(lines: DataFrame, exports: DataFrame, salts: int = LINE_SALTS) -> D
     costs only the repeated export rows.
     """
     salt = F.pmod(F.xxhash64("line_no"), F.lit(salts)).cast("int")
-    salted_lines = spread(data_lines(lines).withColumn("_salt", salt), "export_id", "_salt")
+    salted_lines = data_lines(lines).withColumn("_salt", salt)
     salted_exports = exports.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     joined = salted_lines.join(salted_exports, ["export_id", "_salt"], "inner")
     return dedupe_lines(joined).drop("_salt")

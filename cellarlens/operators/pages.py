@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from cellarlens.functions import html as page_reader
 from cellarlens.functions.urls import absolute_url, document_path, location_href, order_id_from_url
-from cellarlens.session import checkpointed, spread
+from cellarlens.session import checkpointed
 from cellarlens.schemas import (
     DOWNLOAD_DIR,
     NOTES_ONCLICK_MARK,
@@ -78,9 +78,10 @@ def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def parse_pages(pages: DataFrame) -> DataFrame:
     """(page_id, url, signed_in, anchors, buttons, marker, date_text, total_text) per page.
 
-    Every input page gives one row, also when its HTML is NULL or cannot be read.
+    Every input page gives one row, also when its HTML is NULL or cannot be read. Pages are
+    dealt out evenly first, since reading them costs far more than moving them.
     """
-    return spread(pages.select("page_id", "url", "html"), "page_id").mapInArrow(_parse_batches, PARSED)
+    return pages.select("page_id", "url", "html").repartition("page_id").mapInArrow(_parse_batches, PARSED)
 
 
 def collapse(text: Column) -> Column:
@@ -239,7 +240,7 @@ def follow_links(links: DataFrame, pages: DataFrame) -> DataFrame:
                          F.col("target_page_id").isNotNull().alias("fetched"))
 
 
-def crawl(pages_latest: DataFrame, parsed: DataFrame, seed: Column, max_depth: int = 1000) -> DataFrame:
+def crawl(pages_latest: DataFrame, parsed: DataFrame, seed: Column) -> DataFrame:
     """Breadth-first reach from seed pages over links to fetched URLs: (url, page_id, depth).
 
     The link graph (distinct source -> target URL edges among fetched pages) is built once
@@ -255,7 +256,7 @@ def crawl(pages_latest: DataFrame, parsed: DataFrame, seed: Column, max_depth: i
     reached = checkpointed(nodes.where(seed).select("url", F.lit(0).alias("depth")))
     frontier = reached
     depth = 0
-    while depth < max_depth:
+    while True:
         depth += 1
         step = frontier.join(edges, frontier["url"] == edges["_src"]).select(F.col("_dst").alias("url")).distinct()
         new = checkpointed(step.join(reached, "url", "left_anti").select("url", F.lit(depth).alias("depth")))

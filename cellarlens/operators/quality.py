@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cellarlens.functions.cleaning import null_token, parse_price, parse_purchase_date, region_code
 from cellarlens.schemas import BANNER_PREFIX, BYTE_ORDER_MARK, EXPORT_FIELDS
-from cellarlens.session import spread
 from cellarlens.sources.exports import is_banner, is_header
 
 
@@ -18,7 +17,7 @@ def export_quality(lines: DataFrame, exports: DataFrame, categories: DataFrame)
     over all columns both counts copies (finding re-delivered lines) and deduplicates;
     a second aggregation per export combines map-side.
     """
-    keyed = spread(lines, "export_id", "line_no").groupBy("export_id", "line_no", *EXPORT_FIELDS).agg(
+    keyed = lines.groupBy("export_id", "line_no", *EXPORT_FIELDS).agg(
         F.count(F.lit(1)).alias("_copies"))
     banner = is_banner(keyed)
     data = ~banner & ~is_header(keyed)
@@ -27,7 +26,7 @@ def export_quality(lines: DataFrame, exports: DataFrame, categories: DataFrame)
     named = data & name.isNotNull() & (name != "")
     price = parse_price(price_text)
     prefix = region_code(code)
-    known = F.broadcast(categories.select(F.col("prefix").alias("_prefix")))
+    known = categories.select(F.col("prefix").alias("_prefix"))
     flagged = keyed.join(known, prefix == known["_prefix"], "left")
     per_export = flagged.groupBy("export_id").agg(
         F.count(F.when(data, 1)).alias("data_lines"),
@@ -39,7 +38,8 @@ def export_quality(lines: DataFrame, exports: DataFrame, categories: DataFrame)
         F.max(banner).alias("has_banner"),
         F.max(F.col("_copies") > 1).alias("redelivered"),
     )
-    banner_text = F.trim(F.regexp_replace(F.col("product_name"), "^" + BYTE_ORDER_MARK, "").substr(len(BANNER_PREFIX) + 1, 1 << 20))
+    banner_line = F.regexp_replace(F.col("product_name"), "^" + BYTE_ORDER_MARK, "")
+    banner_text = F.trim(banner_line.substr(F.lit(len(BANNER_PREFIX) + 1), F.length(banner_line)))
     banners = keyed.where(banner).select("export_id", F.try_to_date(banner_text, "MM/dd/yyyy").alias("_banner_date"))
     matches = banners.join(exports.select("export_id", F.to_date("downloaded_at").alias("_banner_date")),
                            ["export_id", "_banner_date"], "inner").select("export_id").distinct()

@@ -13,7 +13,8 @@ from cellarlens.streaming import ingest
 
 
 def _source(base_dir: str, name: str) -> ingest.Source:
-    return ingest.Source(base_dir, glob=f"{name}.parquet")
+    # the pattern matches the table alone, be it one file or a folder of part files
+    return ingest.Source(f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def export_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -35,27 +35,6 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-partition a scan on `keys` when it has fewer partitions than the cluster has cores.
-
-    A Parquet file is split by row group, so a file written as one large row group is
-    read by a single task and everything narrow after it runs on one core. Large
-    inputs arrive as many files and row groups and are returned unchanged; small,
-    unsplittable ones are spread before row-wise work. Partitioning on the keys a later
-    deduplication or join groups by lets that step reuse this partitioning.
-    """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if partitions >= target:
-        return df
-    return df.repartition(target, *keys)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in `spark.checkpoint.dir`.
 

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarlens.functions.cleaning import null_token
-from cellarlens.session import spread
 from cellarlens.schemas import (
     BANNER_PREFIX,
     BYTE_ORDER_MARK,
@@ -58,7 +57,7 @@ def read_purchase_exports(lines: DataFrame) -> DataFrame:
     A re-delivered file lands its lines twice under the same (export_id, line_no); those
     copies count once. Repeated purchases on different line numbers all stay.
     """
-    return dedupe_lines(data_lines(spread(lines, "export_id", "line_no")))
+    return dedupe_lines(data_lines(lines))
 
 
 def dedupe_lines(lines: DataFrame) -> DataFrame:
