@@ -1,11 +1,12 @@
 """A small, tolerant reading of one stored HTML page into the parts the order jobs need.
 
 The page is parsed with the standard library's `html.parser`, which decodes entities in
-text and attribute values and treats script and style content as opaque text. A tag
-stack builds the element tree as a browser would for the cases that matter here: void
-elements never open, an open `p` closes when a block starts, and a stray end tag closes
-up to its matching open element or is ignored. Comments and script or style text are
-dropped. Any failure gives an empty result instead of an error.
+text and treats script and style content as opaque text. A tag stack builds the element
+tree as a browser would for the cases that matter here: void elements never open, a
+closing slash on other tags is ignored, an open `p` closes when a block starts, a second
+link or button closes the open one, and a stray end tag closes up to its matching open
+element or is ignored. Comments and script or style text are dropped, but a comment
+still separates the texts on its two sides.
 
 This runs inside a Spark task, once per page, and returns plain strings and flags; the
 selection, clean-up and URL rules are Spark expressions applied afterwards.
@@ -13,6 +14,9 @@ selection, clean-up and URL rules are Spark expressions applied afterwards.
 
 from __future__ import annotations
 
+import re
+from html import unescape
+from html.entities import html5
 from html.parser import HTMLParser
 
 from cellarlens.schemas import (
@@ -30,6 +34,31 @@ CLOSES_P = {"address", "article", "aside", "blockquote", "details", "div", "dl",
             "table", "ul"}
 SELF_CLOSING_SIBLINGS = {"li", "tr", "td", "th", "option", "dt", "dd"}
 OPAQUE = {"script", "style"}
+NEVER_NESTED = {"a", "button"}
+
+ATTRIBUTE = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
+REFERENCE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([a-zA-Z][a-zA-Z0-9]*;?)(=?))")
+
+
+def _decode_reference(match: re.Match) -> str:
+    name, equals = match.groups()
+    if name is None:
+        return unescape(match[0])
+    return html5[name] if name in html5 and not equals else match[0]
+
+
+def read_attributes(start_tag: str) -> dict[str, str | None]:
+    """Attributes of a start tag as written in the page; the first of equal names counts.
+
+    In an attribute, a reference without a semicolon that is followed by `=`, a letter or
+    a digit is plain text, so `?a=1&copy=2` keeps its parameter.
+    """
+    values: dict[str, str | None] = {}
+    name_end = re.match(r"<[^\s/>]*", start_tag).end()
+    for match in ATTRIBUTE.finditer(start_tag, name_end):
+        value = next((v for v in match.groups()[1:] if v is not None), None)
+        values.setdefault(match[1].lower(), None if value is None else REFERENCE.sub(_decode_reference, value))
+    return values
 
 
 class Element:
@@ -73,6 +102,7 @@ class _TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
         self.open: list[Element] = [self.root]
+        self.after_comment = False
 
     def _close_to(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -86,19 +116,18 @@ class _TreeBuilder(HTMLParser):
             self._close_to("p")
         elif tag in SELF_CLOSING_SIBLINGS and current.tag == tag:
             self.open.pop()
+        elif tag in NEVER_NESTED:
+            self._close_to(tag)
         parent = self.open[-1]
-        values: dict[str, str | None] = {}
-        for name, value in attrs:
-            values.setdefault(name, value)
-        element = Element(tag, values, parent)
+        element = Element(tag, read_attributes(self.get_starttag_text()), parent)
         parent.children.append(element)
         if tag not in VOID:
             self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
-        if tag not in VOID:
-            self._close_to(tag)
+        if tag in OPAQUE:
+            self.set_cdata_mode(tag)
 
     def handle_endtag(self, tag):
         if tag not in VOID:
@@ -108,10 +137,18 @@ class _TreeBuilder(HTMLParser):
         current = self.open[-1]
         if current.tag in OPAQUE:
             return
-        if current.children and isinstance(current.children[-1], str):
+        if current.children and isinstance(current.children[-1], str) and not self.after_comment:
             current.children[-1] += data
         else:
             current.children.append(data)
+        self.after_comment = False
+
+    def handle_comment(self, data):
+        self.after_comment = True
+
+    def parse_marked_section(self, i, report=1):
+        """`<![...` outside a drawing is a comment up to the next `>`, whatever its keyword."""
+        return self.parse_bogus_comment(i)
 
 
 def parse(html: str) -> Element:
@@ -156,7 +193,7 @@ def read_page(html: str | None) -> dict:
     signed_in = "logout" in html.lower()
     try:
         root = parse(html)
-    except Exception:
+    except AssertionError:
         return {**EMPTY, "signed_in": signed_in}
     all_elements = list(elements(root))
     anchors, buttons = [], []

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from cellarlens.functions.cleaning import cents
 from cellarlens.schemas import BAND_LABELS
+from cellarlens.session import checkpointed
 
 PRICE = "purchase_price"
 MONEY = T.DecimalType(28, 2)
@@ -234,55 +235,116 @@ def price_age_trend(purchases: DataFrame, min_rows: int = 30) -> DataFrame:
     )
 
 
-def purchase_report(purchases: DataFrame) -> DataFrame:
+def purchase_report(purchases: DataFrame, groups: DataFrame | None = None, top: int = 10) -> DataFrame:
     """The analysis report as (section, item, value, rank) text rows.
 
-    Built from one grouping-sets aggregation over the purchases, so the table is
-    scanned once for the summary and all three count sections.
+    One grouping-sets aggregation over the purchases gives the summary and all three
+    counts. Its result, one row per wine type, band and region code, is then folded into
+    one row and read out as the report, so an empty table still has its summary and bands.
+    With `groups`, a table of distinct keys, every one of them gets a report of its own.
     """
-    g = purchases.groupingSets(
-        [[], ["wine_type"], ["price_category"], ["region_code"]],
-        "wine_type", "price_category", "region_code",
-    ).agg(
+    keys = groups.columns if groups is not None else []
+    sections = ["wine_type", "price_category", "region_code"]
+    counted = purchases.groupingSets([keys, *[[*keys, s] for s in sections]], *keys, *sections).agg(
         F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(PRICE).alias("_s"),
-        F.count(PRICE).alias("_c"),
-        F.min(PRICE).alias("_min"), F.max(PRICE).alias("_max"),
-        F.min("purchase_date").alias("_d0"), F.max("purchase_date").alias("_d1"),
-        F.min("vintage").alias("_v0"), F.max("vintage").alias("_v1"),
-    )
-    # grouping_id bits follow the column order: wine_type=4, price_category=2, region_code=1.
-    total = g.where(F.col("_g") == 7)
-    avg = F.round(F.col("_s") / F.col("_c").cast("decimal(20,0)"), 6)
-    summary_items = [
-        ("total_purchases", F.col("_n").cast("string")),
-        ("total_spent", F.coalesce(F.col("_s"), F.lit(0)).cast(MONEY).cast("string")),
-        ("avg_price", avg.cast("string")),
-        ("min_price", F.col("_min").cast("string")),
-        ("max_price", F.col("_max").cast("string")),
-        ("first_purchase_date", F.col("_d0").cast("string")),
-        ("last_purchase_date", F.col("_d1").cast("string")),
-        ("min_vintage", F.col("_v0").cast("string")),
-        ("max_vintage", F.col("_v1").cast("string")),
-    ]
-    summary = total.select(F.explode(F.array(*[
-        F.struct(F.lit(name).alias("item"), value.alias("value")) for name, value in summary_items
-    ])).alias("_r")).select(F.lit("summary").alias("section"), "_r.item", "_r.value", F.lit(1).alias("rank"))
-    types = g.where(F.col("_g") == 3).select("wine_type", F.col("_n").alias("purchases"))
-    types = types.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("purchases"), F.col("wine_type").cast("binary"))).cast("int"))
-    types = types.select(F.lit("wine_type").alias("section"), F.col("wine_type").alias("item"),
-                         F.col("purchases").cast("string").alias("value"), "rank")
-    band_counts = g.where((F.col("_g") == 5) & F.col("price_category").isNotNull()).select(
-        "price_category", F.col("_n").alias("purchases"))
-    bands = band_table(purchases.sparkSession).join(F.broadcast(band_counts), "price_category", "left").select(
-        F.lit("price_band").alias("section"), F.col("price_category").alias("item"),
-        F.coalesce("purchases", F.lit(0)).cast("string").alias("value"), F.col("band_order").alias("rank"))
-    regions = g.where((F.col("_g") == 6) & F.col("region_code").isNotNull()).select(
-        "region_code", F.col("_n").alias("purchases"))
-    regions = regions.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("purchases"), F.col("region_code").cast("binary"))).cast("int")).where(F.col("rank") <= 10)
-    regions = regions.select(F.lit("region").alias("section"), F.col("region_code").alias("item"),
-                             F.col("purchases").cast("string").alias("value"), "rank")
-    return summary.unionByName(types).unionByName(bands).unionByName(regions)
+        F.count(F.lit(1)).alias("n"), F.sum(PRICE).alias("spent"), F.count(PRICE).alias("priced"),
+        F.min(PRICE).alias("low"), F.max(PRICE).alias("high"),
+        F.min("purchase_date").alias("first_day"), F.max("purchase_date").alias("last_day"),
+        F.min("vintage").alias("oldest"), F.max("vintage").alias("youngest"))
+
+    def counts(grouping: int, name: str) -> Column:
+        """(-n, item) of one section, most frequent first, ties by item."""
+        known = (F.col("_g") == grouping) & F.col(name).isNotNull()
+        return F.sort_array(F.collect_list(F.when(known, F.struct((-F.col("n")).alias("less"), F.col(name).alias("item")))))
+
+    # grouping_id has one bit per column left out: wine_type 4, price_category 2, region_code 1.
+    totals = ["n", "spent", "priced", "low", "high", "first_day", "last_day", "oldest", "youngest"]
+    folded = counted.groupBy(*keys).agg(
+        F.max(F.when(F.col("_g") == 7, F.struct(*totals))).alias("t"),
+        counts(3, "wine_type").alias("types"), counts(5, "price_category").alias("bands"),
+        counts(6, "region_code").alias("regions"))
+    if groups is not None:
+        folded = groups.join(folded, keys, "left")
+
+    def line(section: str, item: Column, value: Column, rank: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), item.alias("item"), value.cast("string").alias("value"),
+                        rank.cast("int").alias("rank"))
+
+    def ranked(section: str, rows: Column) -> Column:
+        rows = F.coalesce(rows, F.array().cast("array<struct<less:bigint,item:string>>"))
+        return F.transform(rows, lambda r, i: line(section, r["item"], -r["less"], i + 1))
+
+    t = F.col("t")
+    summary = {
+        "total_purchases": F.coalesce(t["n"], F.lit(0)),
+        "total_spent": F.coalesce(t["spent"], F.lit(0)).cast(MONEY),
+        "avg_price": F.round(t["spent"] / F.nullif(t["priced"], F.lit(0)).cast("decimal(20,0)"), 6),
+        "min_price": t["low"], "max_price": t["high"],
+        "first_purchase_date": t["first_day"], "last_purchase_date": t["last_day"],
+        "min_vintage": t["oldest"], "max_vintage": t["youngest"],
+    }
+
+    def band_count(label: str) -> Column:
+        return F.coalesce(-F.get(F.filter("bands", lambda b: b["item"] == label), F.lit(0))["less"], F.lit(0))
+
+    band_rows = [line("price_band", F.lit(label), band_count(label), F.lit(place))
+                 for place, label in enumerate(BAND_LABELS, start=1)]
+    report = F.concat(
+        F.array(*[line("summary", F.lit(item), value, F.lit(1)) for item, value in summary.items()]),
+        ranked("wine_type", F.col("types")), F.array(*band_rows), ranked("region", F.slice("regions", 1, top)))
+    return folded.select(*keys, F.explode(report).alias("_r")).select(*keys, "_r.*")
+
+
+def price_index(purchases: DataFrame) -> DataFrame:
+    """Like-for-like price index per wine type and year, 100 in the type's first year.
+
+    Only products priced in two successive years count towards a year's change, each with
+    the same weight, so a change in what people buy does not move the index.
+    """
+    priced = purchases.where((F.col(PRICE) > 0) & F.col("product_code").isNotNull() & F.col("purchase_year").isNotNull())
+    yearly = priced.groupBy("wine_type", "product_code", "purchase_year").agg(mean_price().alias("_mean"))
+    # a product has one row per year here, so this window is small for every product
+    before = Window.partitionBy("wine_type", "product_code").orderBy("purchase_year")
+    matched = F.lag("purchase_year").over(before) == F.col("purchase_year") - 1
+    growth = yearly.withColumn("_log", F.when(matched, F.ln(F.col("_mean") / F.lag("_mean").over(before))))
+    changes = growth.groupBy("wine_type", "purchase_year").agg(
+        F.count("_log").alias("matched_products"), F.avg("_log").alias("_log"))
+    by_type = Window.partitionBy("wine_type").orderBy("purchase_year")
+    until = F.coalesce(F.lead("purchase_year").over(by_type) - 1, F.col("purchase_year"))
+    # a year without purchases repeats the year before it, with nothing matched
+    filled = changes.withColumn("_until", until).select(
+        "wine_type", F.col("purchase_year").alias("_from"), "matched_products", "_log",
+        F.explode(F.sequence("purchase_year", "_until")).alias("purchase_year"))
+    own = F.col("purchase_year") == F.col("_from")
+    filled = filled.select("wine_type", "purchase_year", F.when(own, F.col("matched_products")).otherwise(0).alias("matched_products"),
+                           F.when(own, F.col("_log")).alias("_log"))
+    total = F.coalesce(F.sum("_log").over(by_type), F.lit(0.0))
+    return filled.select("wine_type", "purchase_year", F.col("matched_products").cast("bigint"),
+                         F.exp("_log").alias("price_change"), (100 * F.exp(total)).alias("price_index"))
+
+
+def products_bought_together(purchases: DataFrame, min_support: str = "0.02") -> DataFrame:
+    """Pairs of products that at least `min_support` of all buying members have both bought.
+
+    Products below that share are dropped first, since no pair can be more frequent than
+    its products. What is left of a basket is then bounded by the number of frequent
+    products, however much its member bought.
+    """
+    bought = purchases.where(F.col("product_code").isNotNull()).select("member_id", "product_code")
+    baskets = checkpointed(bought.distinct())
+    members = baskets.select("member_id").distinct().agg(F.count(F.lit(1)).alias("_members"))
+    share = F.lit(min_support).cast("decimal(10,9)")
+    enough = F.broadcast(members)  # one row
+    frequent = baskets.groupBy("product_code").agg(F.count(F.lit(1)).alias("_baskets")).join(
+        enough, F.col("_baskets") >= share * F.col("_members"))
+    kept = baskets.join(frequent, "product_code").select("member_id", "product_code", "_baskets", "_members")
+    first = kept.select("member_id", F.col("product_code").alias("product_a"), F.col("_baskets").alias("_with_a"), "_members")
+    second = kept.select("member_id", F.col("product_code").alias("product_b"), F.col("_baskets").alias("_with_b"))
+    pairs = first.join(second, "member_id").where(F.col("product_a") < F.col("product_b"))
+    counted = pairs.groupBy("product_a", "product_b", "_with_a", "_with_b", "_members").agg(
+        F.count(F.lit(1)).alias("members_both")).where(F.col("members_both") >= share * F.col("_members"))
+    both = F.col("members_both")
+    return counted.select(
+        "product_a", "product_b", "members_both", (both / F.col("_members")).alias("support"),
+        (both / F.col("_with_a")).alias("confidence_ab"), (both / F.col("_with_b")).alias("confidence_ba"),
+        (both / F.col("_with_a") / (F.col("_with_b") / F.col("_members"))).alias("lift"))

@@ -191,12 +191,18 @@ def notes_links(parsed: DataFrame) -> DataFrame:
         "page_id", (F.col("_pos") + 1).cast("int").alias("pos"), F.col("_u").alias("url"))
 
 
+def document_link_items() -> Column:
+    """Receipt and then notes links of a parsed page, as an array of (kind, url)."""
+    def of_kind(kind: str, urls: Column) -> Column:
+        return F.transform(_absolute_all(urls), lambda u: F.struct(F.lit(kind).alias("kind"), u.alias("url")))
+
+    return F.concat(of_kind("receipt", _receipt_items()), of_kind("notes", _notes_items()))
+
+
 def document_links(parsed: DataFrame) -> DataFrame:
-    """(page_id, kind, url, order_id) for every receipt and notes link."""
-    receipts = receipt_links(parsed).select("page_id", F.lit("receipt").alias("kind"), "url")
-    notes = notes_links(parsed).select("page_id", F.lit("notes").alias("kind"), "url")
-    both = receipts.unionByName(notes)
-    return both.withColumn("order_id", order_id_from_url(F.col("url")))
+    """(page_id, kind, url, order_id) for every receipt and notes link, from one pass over the pages."""
+    links = parsed.select("page_id", F.explode(document_link_items()).alias("_l")).select("page_id", "_l.*")
+    return links.withColumn("order_id", order_id_from_url(F.col("url")))
 
 
 def order_records(parsed: DataFrame) -> DataFrame:
@@ -232,12 +238,31 @@ def latest_fetch(pages: DataFrame) -> DataFrame:
     return pages.join(winners, ["url", "page_id"], "inner").select("url", "page_id", "fetched_at", "html", "fetches")
 
 
+LINK_SALTS = 16
+
+
+def join_targets(links: DataFrame, url: str, targets: DataFrame, target_url: str, how: str) -> DataFrame:
+    """Join links to the pages they point to, also where most links point to a few pages.
+
+    Navigation links make some URLs very frequent, so links are dealt out over `LINK_SALTS`
+    shares and each target page meets every share. Links without a URL match nothing and
+    are spread freely.
+    """
+    number = F.xxhash64(*links.columns)
+    salt = F.when(F.col(url).isNull(), number).otherwise(F.pmod(number, F.lit(LINK_SALTS)))
+    left = links.withColumn("_salt", salt)
+    right = targets.select("*", F.explode(F.sequence(F.lit(0), F.lit(LINK_SALTS - 1))).alias("_share"))
+    matches = (left[url] == right[target_url]) & (left["_salt"] == right["_share"].cast("bigint"))
+    return left.join(right, matches, how).drop("_salt", "_share")
+
+
 def follow_links(links: DataFrame, pages: DataFrame) -> DataFrame:
     """Pair each link row (page_id, pos, url) with the latest fetch of exactly its URL."""
-    targets = latest_fetch(pages).select(F.col("url").alias("_target_url"), F.col("page_id").alias("target_page_id"))
-    joined = links.join(targets, links["url"] == targets["_target_url"], "left")
-    return joined.select("page_id", "pos", "url", "target_page_id",
-                         F.col("target_page_id").isNotNull().alias("fetched"))
+    best = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_b"))
+    targets = best.select(F.col("url").alias("_target_url"), F.col("_b.page_id").alias("target_page_id"))
+    joined = join_targets(links, "url", targets, "_target_url", "left")
+    fetched = F.col("target_page_id").isNotNull().alias("fetched")
+    return joined.select(*links.columns, "target_page_id", fetched)
 
 
 def crawl(pages_latest: DataFrame, parsed: DataFrame, seed: Column) -> DataFrame:
@@ -251,8 +276,9 @@ def crawl(pages_latest: DataFrame, parsed: DataFrame, seed: Column) -> DataFrame
     nodes = pages_latest.select("url", "page_id")
     out_links = links_matching(parsed, "/").select(F.col("page_id").alias("_src_id"), F.col("url").alias("_dst"))
     src = nodes.select(F.col("url").alias("_src"), F.col("page_id").alias("_src_id"))
-    edges = checkpointed(out_links.join(src, "_src_id").join(nodes.select(F.col("url").alias("_dst")), "_dst").select(
-        "_src", "_dst").distinct())
+    targets = nodes.select(F.col("url").alias("_target"))
+    links = out_links.join(src, "_src_id").select("_src", "_dst").distinct()
+    edges = checkpointed(join_targets(links, "_dst", targets, "_target", "inner").select("_src", "_dst"))
     reached = checkpointed(nodes.where(seed).select("url", F.lit(0).alias("depth")))
     frontier = reached
     depth = 0
