@@ -131,20 +131,20 @@ def view_links(parsed: DataFrame) -> DataFrame:
     return rows.select("page_id", "pos", "kind", "href", url.alias("url"))
 
 
-def _view_button_items() -> Column:
+def view_button_items() -> Column:
     return F.filter("anchors", lambda a: (collapse(a["first_text"]) == "View") & a["cls"].contains("btn")
                     & a["href"].isNotNull() & (a["href"] != ""))
 
 
 def view_buttons(parsed: DataFrame) -> DataFrame:
     """Anchors styled as 'View' buttons (first text 'View', class with 'btn', non-empty href)."""
-    rows = _numbered(parsed, _view_button_items(), ["href"])
+    rows = _numbered(parsed, view_button_items(), ["href"])
     return rows.select("page_id", "pos", "href", absolute_url(F.col("_page_url"), F.col("href")).alias("url"))
 
 
 def count_order_links(parsed: DataFrame) -> DataFrame:
     """Number of view-button links per page, including pages with none or with no HTML."""
-    return parsed.select("page_id", F.size(_view_button_items()).cast("bigint").alias("order_links"))
+    return parsed.select("page_id", F.size(view_button_items()).cast("bigint").alias("order_links"))
 
 
 def classify_pages(parsed: DataFrame) -> DataFrame:

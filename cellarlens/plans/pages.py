@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarlens.operators import documents as D
+from cellarlens.operators import orders as O
 from cellarlens.operators import pages as P
+from cellarlens.plans.purchases import current_purchases
 from cellarlens.schemas import ORDER_DETAILS_PATH, ORDER_HISTORY_PATH, ORDER_RECORD_SCHEMA
 from cellarlens.session import checkpointed, load_table, new_output_dir
 from cellarlens.sources.sinks import read_table, write_table
@@ -189,24 +191,49 @@ def receipt_download(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.receipt_download(numbers, D.list_documents(_files(spark, base_dir)))
 
 
+def _follow_history(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(links of order-history pages with the record each leads to, parsed latest pages)."""
+    latest = P.latest_fetch(_pages(spark, base_dir))
+    parsed = checkpointed(P.parse_pages(latest))
+    history = P.classify_pages(parsed).where("is_history").select("page_id")
+    accounts = parsed.select(F.col("page_id").alias("history_page_id"), F.col("url").alias("account_url"))
+    links = P.view_buttons(parsed.join(history, "page_id", "inner")).select(
+        F.col("page_id").alias("history_page_id"), "pos", F.col("url").alias("_link")).join(accounts, "history_page_id")
+    records = P.order_records(parsed)
+    return links.join(records, links["_link"] == records["url"], "inner").drop("_link"), parsed
+
+
 def order_scrape(spark: SparkSession, base_dir: str) -> DataFrame:
     """History pages -> view-button links -> fetched order pages -> order records.
 
     Writes the records (null fields kept) and archives the matched receipt and notes
     files of the followed orders, then returns one row per followed link with a record.
     """
-    latest = P.latest_fetch(_pages(spark, base_dir))
-    parsed = checkpointed(P.parse_pages(latest))
-    history = P.classify_pages(parsed).where("is_history").select("page_id")
-    links = P.view_buttons(parsed.join(history, "page_id", "inner")).select(
-        F.col("page_id").alias("history_page_id"), "pos", F.col("url").alias("_link"))
-    records = P.order_records(parsed)
-    scraped = links.join(records, links["_link"] == records["url"], "inner").select(
-        "history_page_id", "pos", *[f.name for f in ORDER_RECORD_SCHEMA.fields])
+    followed, parsed = _follow_history(spark, base_dir)
+    scraped = followed.select("history_page_id", "pos", *ORDER_RECORD_SCHEMA.fieldNames())
     run = new_output_dir(spark, "order_scrape")
     write_table(scraped, f"{run}/records", fmt="json", ignoreNullFields="false")
     files = _files(spark, base_dir)
-    followed = parsed.join(scraped.select("page_id").distinct(), "page_id", "inner")
-    matches = D.match_latest_document(P.document_links(followed), D.list_documents(files))
+    orders = parsed.join(scraped.select("page_id").distinct(), "page_id", "inner")
+    matches = D.match_latest_document(P.document_links(orders), D.list_documents(files))
     write_table(D.archive_rows(matches, files), f"{run}/archive", partition_by=["kind"])
     return read_table(spark, f"{run}/records", scraped.schema, fmt="json")
+
+
+def order_export_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per member and year: what order pages say was spent against the member's purchase export."""
+    followed, _ = _follow_history(spark, base_dir)
+    return O.reconcile_orders(followed, current_purchases(spark, base_dir))
+
+
+def product_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One product list from current purchases, links on order pages and fetched product pages."""
+    pages = _pages(spark, base_dir)
+    links = P.order_records(P.parse_pages(P.latest_fetch(pages))).select(F.explode("wine_links").alias("url"))
+    return O.product_catalogue(current_purchases(spark, base_dir), links, pages.select("url").distinct(),
+                               load_table(spark, base_dir, "category_codes"))
+
+
+def scrape_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order pages never captured, and receipts and tasting notes without a landed file."""
+    return O.scrape_worklist(_parsed(spark, base_dir), D.list_documents(_files(spark, base_dir)))

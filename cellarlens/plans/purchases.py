@@ -220,3 +220,12 @@ def export_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     write_table(report, path)
     return read_table(spark, path, report.schema)
 
+
+def price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Like-for-like price index per wine type and year."""
+    return analytics.price_index(_current(spark, base_dir))
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products that at least 2% of the buying members have both bought."""
+    return analytics.products_bought_together(_current(spark, base_dir))
