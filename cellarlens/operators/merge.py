@@ -28,21 +28,25 @@ def newest_exports(exports: DataFrame) -> DataFrame:
 LINE_SALTS = 16
 
 
-def lines_of(lines: DataFrame, exports: DataFrame, salts: int = LINE_SALTS) -> DataFrame:
-    """Data lines of the listed exports, joined to the export columns, copies removed.
+def join_exports(lines: DataFrame, exports: DataFrame, salts: int = LINE_SALTS) -> DataFrame:
+    """Lines of the listed exports with the export columns, also where one export is very large.
 
-    The join is salted: each line gets a salt from its line number and each export row
-    is repeated once per salt, so when the export side is too large to broadcast, the
-    sort-merge join is keyed on (export_id, salt) and one very large export is spread
-    over `salts` tasks. The deduplication that follows is satisfied by the same
-    partitioning and adds no shuffle. When the export side is broadcast, the salt
-    costs only the repeated export rows.
+    Each line gets a salt from its line number and each export row is repeated once per
+    salt, so when the export side is too large to broadcast, the sort-merge join is keyed
+    on (export_id, salt) and one large export is spread over `salts` tasks. When the
+    export side is broadcast, the salt costs only the repeated export rows.
     """
-    salt = F.pmod(F.xxhash64("line_no"), F.lit(salts)).cast("int")
-    salted_lines = data_lines(lines).withColumn("_salt", salt)
+    salted_lines = lines.withColumn("_salt", F.pmod(F.xxhash64("line_no"), F.lit(salts)).cast("int"))
     salted_exports = exports.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    joined = salted_lines.join(salted_exports, ["export_id", "_salt"], "inner")
-    return dedupe_lines(joined).drop("_salt")
+    return salted_lines.join(salted_exports, ["export_id", "_salt"], "inner")
+
+
+def lines_of(lines: DataFrame, exports: DataFrame) -> DataFrame:
+    """Data lines of the listed exports, joined to the export columns, copies removed.
+
+    The deduplication is satisfied by the join's partitioning and adds no shuffle.
+    """
+    return dedupe_lines(join_exports(data_lines(lines), exports)).drop("_salt")
 
 
 def merge_exports(lines: DataFrame, exports: DataFrame, categories: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cellarlens.operators import documents as D
 from cellarlens.operators import orders as O
 from cellarlens.operators import pages as P
-from cellarlens.plans.purchases import current_purchases
+from cellarlens.plans.purchases import merged_purchases
 from cellarlens.schemas import ORDER_DETAILS_PATH, ORDER_HISTORY_PATH, ORDER_RECORD_SCHEMA
 from cellarlens.session import checkpointed, load_table, new_output_dir
 from cellarlens.sources.sinks import read_table, write_table
@@ -223,14 +223,14 @@ def order_scrape(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_export_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per member and year: what order pages say was spent against the member's purchase export."""
     followed, _ = _follow_history(spark, base_dir)
-    return O.reconcile_orders(followed, current_purchases(spark, base_dir))
+    return O.reconcile_orders(followed, merged_purchases(spark, base_dir))
 
 
 def product_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     """One product list from current purchases, links on order pages and fetched product pages."""
     pages = _pages(spark, base_dir)
     links = P.order_records(P.parse_pages(P.latest_fetch(pages))).select(F.explode("wine_links").alias("url"))
-    return O.product_catalogue(current_purchases(spark, base_dir), links, pages.select("url").distinct(),
+    return O.product_catalogue(merged_purchases(spark, base_dir), links, pages.select("url").distinct(),
                                load_table(spark, base_dir, "category_codes"))
 
 

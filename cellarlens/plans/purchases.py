@@ -8,16 +8,20 @@ export, deduplicated and cleaned.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarlens.operators import analytics, dashboard, members, merge
 from cellarlens.operators.cleaning import clean_lines, quarantine_reasons
 from cellarlens.operators.quality import export_quality
 from cellarlens.session import load_table, new_output_dir
+from cellarlens.sources import purchase_table
+from cellarlens.sources.exports import list_export_files, read_purchase_csv
 from cellarlens.sources.exports import read_purchase_exports as read_export_lines
 from cellarlens.sources.sinks import read_table, write_table
 
 
-def _current(spark: SparkSession, base_dir: str) -> DataFrame:
+def merged_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current purchases, worked out from the landed lines for one job."""
     return merge.current_purchases(
         load_table(spark, base_dir, "purchase_lines"),
         load_table(spark, base_dir, "exports"),
@@ -39,9 +43,43 @@ def clean_purchase_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, path, cleaned.schema)
 
 
-def current_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The per-member purchase table: each member's newest export, cleaned."""
-    return _current(spark, base_dir)
+def current_purchases(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Bring the stored purchase table in `table_dir` up to date with all exports; return its rows.
+
+    Members whose newest export is already stored are left alone. Without `table_dir` a new
+    table is made.
+    """
+    table_dir = table_dir or new_output_dir(spark, "current_purchases")
+    purchase_table.load_exports(
+        spark, table_dir, load_table(spark, base_dir, "purchase_lines"), load_table(spark, base_dir, "exports"),
+        load_table(spark, base_dir, "category_codes"))
+    return purchase_table.read_purchases(spark, table_dir)
+
+
+def backfill_purchase_table(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Load the backlog of exports into a stored purchase table, one landing year at a time.
+
+    Returns what each load changed for each member with an export in it.
+    """
+    table_dir = table_dir or new_output_dir(spark, "backfill_purchase_table")
+    lines, exports = load_table(spark, base_dir, "purchase_lines"), load_table(spark, base_dir, "exports")
+    categories = load_table(spark, base_dir, "category_codes")
+    landed = F.year("landed_at")
+    years = sorted(r[0] for r in exports.select(landed).distinct().collect())  # one row per calendar year
+    loads = {purchase_table.load_exports(spark, table_dir, lines, exports.where(landed == year), categories): year
+             for year in years}
+    changes = purchase_table.read_changes(spark, table_dir)
+    load_years = spark.createDataFrame(list(loads.items()), "load_id string, load_year int")
+    return changes.join(load_years, "load_id").select("load_year", "member_id", *purchase_table.CHANGE_COLUMNS)
+
+
+def analyse_export_files(spark: SparkSession, csv_dir: str, categories: DataFrame) -> DataFrame:
+    """Import the export CSV files below `csv_dir`, store their cleaned lines, and report on each file."""
+    cleaned = clean_lines(read_purchase_csv(spark, csv_dir), categories)
+    path = new_output_dir(spark, "analyse_export_files")
+    write_table(cleaned, path)
+    exports = list_export_files(spark, csv_dir).select("export_id")
+    return analytics.purchase_report(read_table(spark, path, cleaned.schema), exports)
 
 
 def purchases_as_of(spark: SparkSession, base_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
@@ -64,143 +102,143 @@ def export_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def purchase_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.purchase_summary(_current(spark, base_dir))
+    return analytics.purchase_summary(merged_purchases(spark, base_dir))
 
 
 def count_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.count_by_type(_current(spark, base_dir))
+    return analytics.count_by_type(merged_purchases(spark, base_dir))
 
 
 def count_by_price_band(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.count_by_price_band(_current(spark, base_dir))
+    return analytics.count_by_price_band(merged_purchases(spark, base_dir))
 
 
 def daily_spend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.daily_spend(_current(spark, base_dir))
+    return analytics.daily_spend(merged_purchases(spark, base_dir))
 
 
 def spend_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.spend_by_month(_current(spark, base_dir))
+    return analytics.spend_by_month(merged_purchases(spark, base_dir))
 
 
 def avg_price_by_vintage(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.avg_price_by_vintage(_current(spark, base_dir))
+    return analytics.avg_price_by_vintage(merged_purchases(spark, base_dir))
 
 
 def price_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.price_histogram(_current(spark, base_dir))
+    return analytics.price_histogram(merged_purchases(spark, base_dir))
 
 
 def filter_options(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.filter_options(_current(spark, base_dir))
+    return analytics.filter_options(merged_purchases(spark, base_dir))
 
 
 def year_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.year_bounds(_current(spark, base_dir))
+    return analytics.year_bounds(merged_purchases(spark, base_dir))
 
 
 def top_regions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.top_regions(_current(spark, base_dir))
+    return analytics.top_regions(merged_purchases(spark, base_dir))
 
 
 def label_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.region_labels(_current(spark, base_dir), load_table(spark, base_dir, "category_codes"))
+    return analytics.region_labels(merged_purchases(spark, base_dir), load_table(spark, base_dir, "category_codes"))
 
 
 def spend_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.spend_by_type(_current(spark, base_dir))
+    return analytics.spend_by_type(merged_purchases(spark, base_dir))
 
 
 def type_share_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.type_share_by_year(_current(spark, base_dir))
+    return analytics.type_share_by_year(merged_purchases(spark, base_dir))
 
 
 def spend_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.spend_rollup(_current(spark, base_dir))
+    return analytics.spend_rollup(merged_purchases(spark, base_dir))
 
 
 def vintage_age_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.vintage_age_profile(_current(spark, base_dir))
+    return analytics.vintage_age_profile(merged_purchases(spark, base_dir))
 
 
 def price_age_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return analytics.price_age_trend(_current(spark, base_dir))
+    return analytics.price_age_trend(merged_purchases(spark, base_dir))
 
 
 def purchase_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The analysis report, written as one table and read back."""
-    report = analytics.purchase_report(_current(spark, base_dir))
+    report = analytics.purchase_report(merged_purchases(spark, base_dir))
     path = new_output_dir(spark, "purchase_report")
     write_table(report, path)
     return read_table(spark, path, report.schema)
 
 
 def member_spend_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.member_spend_summary(_current(spark, base_dir))
+    return members.member_spend_summary(merged_purchases(spark, base_dir))
 
 
 def approx_distinct_products_per_member(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.distinct_products_per_member(_current(spark, base_dir))
+    return members.distinct_products_per_member(merged_purchases(spark, base_dir))
 
 
 def member_monthly_spend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.member_monthly_spend(_current(spark, base_dir))
+    return members.member_monthly_spend(merged_purchases(spark, base_dir))
 
 
 def member_top_regions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.member_top_regions(_current(spark, base_dir))
+    return members.member_top_regions(merged_purchases(spark, base_dir))
 
 
 def band_mix_by_member(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.band_mix_by_member(_current(spark, base_dir))
+    return members.band_mix_by_member(merged_purchases(spark, base_dir))
 
 
 def cumulative_spend(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.cumulative_spend(_current(spark, base_dir))
+    return members.cumulative_spend(merged_purchases(spark, base_dir))
 
 
 def repeat_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.repeat_products(_current(spark, base_dir))
+    return members.repeat_products(merged_purchases(spark, base_dir))
 
 
 def drink_window_status(spark: SparkSession, base_dir: str, as_of_year: int = 2026) -> DataFrame:
-    return members.drink_window_status(_current(spark, base_dir), as_of_year)
+    return members.drink_window_status(merged_purchases(spark, base_dir), as_of_year)
 
 
 def product_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.product_price_history(_current(spark, base_dir))
+    return members.product_price_history(merged_purchases(spark, base_dir))
 
 
 def spend_by_region_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.spend_by_region_year(_current(spark, base_dir))
+    return members.spend_by_region_year(merged_purchases(spark, base_dir))
 
 
 def member_type_loyalty(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.member_type_loyalty(_current(spark, base_dir))
+    return members.member_type_loyalty(merged_purchases(spark, base_dir))
 
 
 def approx_price_quantiles_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.price_quantiles_by_type(_current(spark, base_dir))
+    return members.price_quantiles_by_type(merged_purchases(spark, base_dir))
 
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return members.heavy_products(_current(spark, base_dir))
+    return members.heavy_products(merged_purchases(spark, base_dir))
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dashboard.dashboard_refresh(_current(spark, base_dir), load_table(spark, base_dir, "filter_requests"))
+    return dashboard.dashboard_refresh(merged_purchases(spark, base_dir), load_table(spark, base_dir, "filter_requests"))
 
 
 def purchase_details(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dashboard.purchase_details(_current(spark, base_dir), load_table(spark, base_dir, "filter_requests"))
+    return dashboard.purchase_details(merged_purchases(spark, base_dir), load_table(spark, base_dir, "filter_requests"))
 
 
 def detail_page(spark: SparkSession, base_dir: str, page: int = 0, size: int = 10) -> DataFrame:
-    return dashboard.detail_page(_current(spark, base_dir), page, size)
+    return dashboard.detail_page(merged_purchases(spark, base_dir), page, size)
 
 
 def dashboard_startup(spark: SparkSession, base_dir: str) -> DataFrame:
-    return dashboard.dashboard_startup(_current(spark, base_dir))
+    return dashboard.dashboard_startup(merged_purchases(spark, base_dir))
 
 
 def quarantine_purchase_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,9 +261,9 @@ def export_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def price_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Like-for-like price index per wine type and year."""
-    return analytics.price_index(_current(spark, base_dir))
+    return analytics.price_index(merged_purchases(spark, base_dir))
 
 
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of products that at least 2% of the buying members have both bought."""
-    return analytics.products_bought_together(_current(spark, base_dir))
+    return analytics.products_bought_together(merged_purchases(spark, base_dir))

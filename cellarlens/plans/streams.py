@@ -1,14 +1,16 @@
-"""Streaming jobs: each ingests the tables in `base_dir` as file streams into a fresh run
-folder under the shared checkpoint folder, runs until the available input is processed,
-and returns the table the stream keeps current."""
+"""Streaming jobs: each ingests the tables in `base_dir` as file streams, runs until the
+available input is processed, and returns the table the stream keeps current.
+
+With a `table_dir`, a job keeps its tables and checkpoints there, and the next call goes on
+where the last one ended. Without it, a job starts anew in a fresh folder under the shared
+checkpoint folder.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellarlens.session import load_table, new_output_dir
-from cellarlens.sources.exports import read_purchase_exports
 from cellarlens.streaming import ingest
 
 
@@ -17,31 +19,31 @@ def _source(base_dir: str, name: str) -> ingest.Source:
     return ingest.Source(f"{base_dir.rstrip('/')}/{name}.parque[t]")
 
 
-def export_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def _ingest_exports(spark: SparkSession, base_dir: str, table_dir: str | None, job: str) -> str:
+    table_dir = table_dir or new_output_dir(spark, job)
+    ingest.ingest_exports(spark, _source(base_dir, "purchase_lines"), _source(base_dir, "exports"), table_dir)
+    return table_dir
+
+
+def export_ingest_stream(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Ingest landed lines and exports; return the per-member purchase table they give."""
-    run = new_output_dir(spark, "export_ingest_stream")
-    ingest.ingest_exports(spark, _source(base_dir, "purchase_lines"), _source(base_dir, "exports"), run)
-    return ingest.purchase_table(spark, run, load_table(spark, base_dir, "category_codes"))
+    table_dir = _ingest_exports(spark, base_dir, table_dir, "export_ingest_stream")
+    return ingest.purchase_table(spark, table_dir, load_table(spark, base_dir, "category_codes"))
 
 
-def daily_spend_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_spend_stream(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Ingest landed lines and exports; return daily spend over the current purchases."""
-    run = new_output_dir(spark, "daily_spend_stream")
-    ingest.ingest_exports(spark, _source(base_dir, "purchase_lines"), _source(base_dir, "exports"), run)
-    return ingest.daily_spend_table(spark, run, load_table(spark, base_dir, "category_codes"))
+    table_dir = _ingest_exports(spark, base_dir, table_dir, "daily_spend_stream")
+    return ingest.daily_spend_table(spark, table_dir, load_table(spark, base_dir, "category_codes"))
 
 
-def order_records_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_records_upsert(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Ingest fetched pages; return one order record per URL from its latest fetch showing an order."""
-    run = new_output_dir(spark, "order_records_upsert")
-    ingest.ingest_order_records(spark, _source(base_dir, "site_pages"), run)
-    return ingest.latest_order_records(spark, run)
-
-
-def export_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ingest export rows as they land; return exports, late exports, members and lines per day."""
-    run = new_output_dir(spark, "export_arrivals")
-    lines = read_purchase_exports(load_table(spark, base_dir, "purchase_lines"))
-    counts = lines.groupBy("export_id").agg(F.count(F.lit(1)).alias("data_lines"))
-    ingest.ingest_arrivals(spark, _source(base_dir, "exports"), counts, run)
-    return ingest.arrivals_table(spark, run)
+    table_dir = table_dir or new_output_dir(spark, "order_records_upsert")
+    ingest.ingest_order_records(spark, _source(base_dir, "site_pages"), table_dir)
+    return ingest.latest_order_records(spark, table_dir)
+
+
+def export_arrivals(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Ingest lines and exports as they land; return exports, late exports, members and lines per day."""
+    return ingest.arrivals_table(spark, _ingest_exports(spark, base_dir, table_dir, "export_arrivals"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarlens.functions.cleaning import null_token
@@ -72,23 +72,41 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
-def read_purchase_csv(spark: SparkSession, paths: str | Sequence[str], export_id: Column | None = None) -> DataFrame:
-    """Read export CSV files with a fixed all-text schema and no header handling.
+# The export's number in the name of its file, or of the folder that Spark wrote as that file.
+EXPORT_NUMBER = r"_CSV_([0-9]+)"
 
-    Each file's banner and header lines are removed by content, so many files can be
-    read in parallel splits. `export_id` defaults to the digits of the file name. Line
-    numbers are not known to the CSV reader, so `line_no` is NULL; use the landed-lines
-    table when line identity matters.
+
+def list_export_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """(export_id, file) of every export file, one file each; no content is read.
+
+    A file delivered again, in another folder or as a browser's `(1)` copy, is left out
+    as a whole. Files without an export number all stay, with a NULL id. Spark lists no
+    files of zero bytes.
+    """
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    file = F.col("_metadata.file_path")
+    listed = found.select(F.regexp_extract(file, EXPORT_NUMBER, 1).try_cast("bigint").alias("export_id"), file.alias("file"))
+    delivery = F.coalesce(F.col("export_id").cast("string"), F.col("file"))
+    return listed.groupBy("export_id", delivery.alias("_delivery")).agg(F.min("file").alias("file")).drop("_delivery")
+
+
+def read_purchase_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Data lines of export CSV files, read with a fixed all-text schema and no header handling.
+
+    `line_no` is the line's place in its file, banner and header included, so equal lines
+    of one file stay apart. A quoted field may hold line breaks, hence one task reads a
+    file from start to end; files are read in parallel.
     """
     raw = (
         spark.read.schema(CSV_SCHEMA)
         .option("header", "false")
         .option("escape", '"')
         .option("encoding", "UTF-8")
-        .option("mode", "PERMISSIVE")
-        .csv(list(paths) if not isinstance(paths, str) else paths)
+        .option("multiLine", "true")
+        .option("recursiveFileLookup", "true")
+        .csv(paths)
     )
-    file_id = export_id if export_id is not None else F.regexp_extract(
-        F.col("_metadata.file_name"), r"([0-9]+)\.csv$", 1).try_cast("bigint")
-    with_ids = raw.select(file_id.alias("export_id"), F.lit(None).cast("int").alias("line_no"), *EXPORT_FIELDS)
-    return data_lines(with_ids)
+    placed = raw.select(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("_place"), *EXPORT_FIELDS)
+    wanted = placed.join(list_export_files(spark, paths), "file")
+    number = F.row_number().over(Window.partitionBy("file").orderBy("_place")).alias("line_no")
+    return data_lines(wanted.select("export_id", number, *EXPORT_FIELDS))

@@ -13,7 +13,7 @@ from tests.oracle import data_dir
 
 
 def test_reports_without_purchases(spark):
-    nothing = jobs.current_purchases(spark, data_dir("odd")).where(F.lit(False))
+    nothing = jobs.merged_purchases(spark, data_dir("odd")).where(F.lit(False))
     report = {(r.section, r.item): r.value for r in analytics.purchase_report(nothing).collect()}
     assert len(report) == 14 and report["summary", "total_purchases"] == "0"
     assert report["summary", "total_spent"] == "0.00" and report["summary", "avg_price"] is None
@@ -25,7 +25,7 @@ def test_reports_without_purchases(spark):
 
 @pytest.mark.parametrize("report", [analytics.purchase_report, dashboard.dashboard_startup])
 def test_reports_read_and_group_purchases_once(spark, report):
-    plan = report(jobs.current_purchases(spark, data_dir("odd")))._jdf.queryExecution().executedPlan().toString()
+    plan = report(jobs.merged_purchases(spark, data_dir("odd")))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Expand ") == 1 and plan.count("ReadSchema: struct<export_id:bigint,line_no:int") == 1
 
 
