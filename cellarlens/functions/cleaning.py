@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellarlens.schemas import BAND_LABELS, NULL_TOKENS, PRICE_BANDS, PRICE_TYPE
+from cellarlens.schemas import NULL_TOKENS, PRICE_BANDS, PRICE_TYPE
 
 # Month/day/four-digit year, month and day of one or two ASCII digits.
 DATE_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
@@ -62,11 +62,6 @@ def price_band(price: Column) -> Column:
     return expr
 
 
-def band_order(band: Column) -> Column:
-    """Position 1-5 of a band label, cheapest first."""
-    return F.array_position(F.array(*[F.lit(b) for b in BAND_LABELS]), band).cast("int")
-
-
 def drink_start_year(s: Column) -> Column:
     """First four-digit year of a drinking window, only when the text holds at least two."""
     years = F.regexp_extract_all(s, F.lit(r"([0-9]{4})"), 1)

@@ -47,19 +47,6 @@ SITE_PAGES_SCHEMA = T.StructType(
 
 PRICE_TYPE = T.DecimalType(18, 2)
 
-# Product-code prefix -> wine type label: the retailer's category dictionary.
-DEFAULT_CATEGORIES = {
-    "AA": "Austria", "AL": "Alsace", "AR": "Argentina", "AU": "Australia",
-    "BG": "Bulgaria", "BJ": "Beaujolais", "BU": "Burgundy", "BW": "Sweet Wine",
-    "CB": "Bordeaux", "CE": "Chile", "CM": "Médoc", "CS": "Côtes de Saint-Emilion",
-    "EN": "English", "FC": "France Country", "GE": "Germany", "GR": "Greece",
-    "HU": "Hungary", "IT": "Italy", "LC": "Mixed Cases", "LO": "Loire",
-    "MD": "Moldova", "MX": "Mixed Cases", "NZ": "New Zealand", "OC": "Mixed Cases",
-    "PN": "Port", "PW": "Portugal", "RH": "Rhône", "SA": "South Africa",
-    "SG": "Sparkling", "SH": "Sherry", "SL": "Slovenia", "SP": "Spain",
-    "TU": "Turkey", "US": "USA", "WC": "Mixed Cases", "XC": "Food Hamper",
-}
-
 # Price bands as (label, upper edge in pounds); each band is (previous edge, edge].
 # The last band has no upper edge. Prices of zero or less have no band.
 PRICE_BANDS = [

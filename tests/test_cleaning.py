@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from cellarlens.operators.cleaning import clean_lines, quarantine_reasons
 from cellarlens.operators.merge import current_purchases
-from cellarlens.schemas import DEFAULT_CATEGORIES, RAW_LINE_SCHEMA
+from cellarlens.schemas import RAW_LINE_SCHEMA
 from cellarlens.sources.exports import read_purchase_csv, read_purchase_exports
 
 BANNER = "\ufeff#Download date: 01/15/2025"
@@ -39,7 +39,7 @@ def _lines(spark, rows, export_id=1):
 
 
 def _categories(spark):
-    return spark.createDataFrame(sorted(DEFAULT_CATEGORIES.items()), "prefix string, label string")
+    return spark.createDataFrame([("RH", "Rhône"), ("SG", "Sparkling"), ("OC", "Mixed Cases"), ("IT", "Italy"), ("SP", "Spain"), ("US", "USA"), ("AA", "Austria")], "prefix string, label string")
 
 
 def test_reader_drops_banner_header_and_maps_tokens(spark):
