@@ -29,7 +29,7 @@ TOKENIZER = "word_bpe_49k.json"
 def mix(docs: DataFrame) -> DataFrame:
     """The documents' mix: words are the unit, and texts with few symbols and digits are likelier picks."""
     text = F.coalesce("text", F.lit(""))
-    plain = F.length(F.translate(text, "#*$%&|<>!0123456789", "")) / F.greatest(F.length(text), F.lit(1))
+    plain = F.length(F.regexp_replace(text, "[#*$%&|<>!0-9]+", "")) / F.greatest(F.length(text), F.lit(1))
     return mixing.mix_sources(
         docs, F.col("doc_id"), F.col("source"), size=F.regexp_count(text, F.lit(WORD_PATTERN)), quality=plain,
         weights=mixing.weights_in_turn(docs, F.col("source"), SOURCE_WEIGHTS), share=MIX_SHARE, seed=MIX_SEED,

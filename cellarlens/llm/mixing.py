@@ -71,9 +71,9 @@ def mix_sources(
     key = -F.log(uniform(seed, doc_id)) / worth
     rows = packed(docs, source=source, size=size.cast("long"), key=key)
 
-    ranged = stored(
-        rows.select("source", "size", "key").repartitionByRange("source", "key").withColumn("block", F.spark_partition_id())
-    )
+    # stored first, as the range partitioning reads its input twice, once for samples
+    keyed = stored(rows.select("source", "size", "key"))
+    ranged = stored(keyed.repartitionByRange("source", "key").withColumn("block", F.spark_partition_id()))
     blocks = ranged.groupBy("source", "block").agg(F.sum("size").alias("block_size"))
     sizes = ranged.groupBy("source").agg(F.sum("size").alias("source_size"))
     same = sizes["source"].eqNullSafe(weights["source"])
