@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from cellarlens.operators import pages as P
 from cellarlens.operators.merge import current_purchases
 from cellarlens.plans import pages_sql, streams
+from cellarlens.sources.purchase_table import read_changes
 from cellarlens.streaming import ingest
 from tests.oracle import assert_same, data_dir, duck
 
@@ -46,8 +47,10 @@ def test_restart_gives_the_batch_result(spark, tmp_path):
     got = ingest.purchase_table(spark, table_dir, categories)
     want = current_purchases(spark.read.parquet(f"{base}/purchase_lines.parquet"),
                              spark.read.parquet(f"{base}/exports.parquet"), categories)
-    assert first <= want.count()
+    assert 0 < first <= want.count()
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+    changes = read_changes(spark, f"{table_dir}/purchases")
+    assert {"new", "extended"} <= {r.action for r in changes.select("action").distinct().collect()}
     daily = ingest.daily_spend_table(spark, table_dir, categories)
     assert daily.count() == want.where("purchase_date IS NOT NULL").select("purchase_date").distinct().count()
 
