@@ -158,7 +158,7 @@ def match_latest_document(spark: SparkSession, base_dir: str) -> DataFrame:
 def archive_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every matched document's bytes under its archive name, partitioned by kind; read back."""
     files = _files(spark, base_dir)
-    matches = D.match_latest_document(_document_links(spark, base_dir), D.list_documents(files))
+    matches = checkpointed(D.match_latest_document(_document_links(spark, base_dir), D.list_documents(files)))
     rows = D.archive_rows(matches, files)
     path = new_output_dir(spark, "archive_documents")
     write_table(rows, path, partition_by=["kind"])

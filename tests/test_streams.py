@@ -67,8 +67,16 @@ def test_order_record_upserts_keep_latest_order(spark, tmp_path):
     assert got.count() == got.select("url").distinct().count()
     all_pages = spark.read.parquet(f"{base}/site_pages.parquet")
     records = P.order_records(P.parse_pages(all_pages)).join(all_pages.select("page_id", "fetched_at"), "page_id")
-    expected = records.groupBy("url").agg({"fetched_at": "max"}).count()
-    assert got.count() == expected
+    newest = {}
+    for r in records.collect():
+        newest[r.url] = max(newest.get(r.url, (r.fetched_at, r.page_id)), (r.fetched_at, r.page_id))
+    assert {r.url: (r.fetched_at, r.page_id) for r in got.collect()} == newest
+
+    # a file that lands again stores nothing
+    stored = spark.read.parquet(f"{table_dir}/records").count()
+    shutil.copy(src / "part-0.parquet", src / "part-0-again.parquet")
+    ingest.ingest_order_records(spark, ingest.Source(str(src)), table_dir)
+    assert spark.read.parquet(f"{table_dir}/records").count() == stored >= len(newest)
 
 
 def test_arrivals_resume_when_lines_land_before_or_after_exports(spark, tmp_path):
