@@ -6,9 +6,9 @@ for every character from everywhere. Each merge `u v -> w` then puts a gadget in
 the state after `u` loses its arc `v`, every state with an arc `u` gets an arc `w`, and the
 state after `w` starts as a copy of the state after `v`.
 
-A word has one path through the automaton that spells it, found from left to right. As states times tokens would be billions of arcs, an arc is worked
-out from the gadgets when it is first needed and then kept in the transition table.
-Decoding emits the labels of the arcs.
+A word has one path through the automaton that spells it, found from left to right. As states
+times tokens would be billions of arcs, an arc is worked out from the gadgets when it is first
+needed and then kept in the transition table. Decoding emits the labels of the arcs.
 """
 
 from __future__ import annotations

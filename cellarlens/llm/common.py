@@ -83,18 +83,3 @@ def text_function(prepare: Callable[[], Callable[[bytes | None], object]], retur
 def sample_rows(rows: DataFrame, key: Column, n: int) -> DataFrame:
     """The `n` rows whose keys hash lowest: a sample that is the same in every run."""
     return rows.orderBy(F.xxhash64(key), key).limit(n)
-
-
-def likely_among(rows: DataFrame, key: Column, wanted: DataFrame, bits: int = 1 << 24) -> DataFrame:
-    """`rows` without most of those whose key is not in `wanted`, a table of one column.
-
-    Filters rows where they are read, so that a join after it shuffles few others. The
-    wanted keys set bits of a map of fixed size, which is broadcast: at most one line for
-    every 64 bits. No row with a wanted key is lost; a few others stay.
-    """
-    place = F.pmod(F.xxhash64(F.col(wanted.columns[0]).cast("string")), bits)
-    marks = wanted.select(F.shiftright(place, 6).alias("_line"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("_bit"))
-    lines = marks.groupBy("_line").agg(F.bit_or("_bit").alias("_bits"))
-    own = F.pmod(F.xxhash64(key.cast("string")), bits)
-    found = rows.join(F.broadcast(lines), F.shiftright(own, 6) == F.col("_line"))
-    return found.where(F.getbit("_bits", (own % 64).cast("int")) == 1).drop("_line", "_bits")
