@@ -5,7 +5,9 @@ values of the same format: a keyed Feistel network permutes each format's values
 values get equal pseudonyms in all documents and different values stay different. Without
 the key the original cannot be told from the pseudonym.
 
-* Payment cards (13 to 19 digits with a right check digit) become other valid cards.
+* Payment cards (13 to 19 digits with a right check digit) become other valid cards. They are
+  also found between other numbers, such as an expiry date or a security code, if they are
+  written unbroken or in groups of 4-4-4-4, 4-6-5 or 4-6-4 digits.
 * Telephone numbers keep their country code and punctuation.
 * IPv4 addresses become other IPv4 addresses.
 * Dates (`YYYY-MM-DD`, `DD/MM/YYYY`, `DD.MM.YYYY`) become other calendar dates of the years
@@ -19,6 +21,8 @@ not personal data and stay as they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +30,17 @@ from cellarlens.llm.common import packed
 
 ROUNDS = 8
 MAIL = r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"
-PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+WRITTEN_CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
+# a telephone number ends where a card begins
+PHONE = rf"(?<![\w+])\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2}}(?:[ .-]?(?!{WRITTEN_CARD})\d{{2,4}}){{0,2}}(?!\d)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DAY = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
 CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
 SECRET = r"(?i:\b(?:token|secret|password|passwd|api_key|apikey)) ?[=:] ?[\"'][\w+/=.-]{8,256}+[\"']"
-PERSONAL = "|".join((MAIL, PHONE, ADDRESS, DAY, CARD, SECRET))
+# numbers next to each other, up to a date or a mail address: any of them may belong to a card
+_NUMBER = r"\d++(?:-\d++)*+(?![\w-]|\.\d)"
+NUMBERS = rf"(?<![\w.+-])(?=(?:[ -]?\d){{13}}){_NUMBER}(?: (?!{DAY}|{MAIL}){_NUMBER})*+"
+PERSONAL = "|".join((MAIL, PHONE, ADDRESS, DAY, NUMBERS, SECRET))
 FIRST_DAY, SPAN = "1800-01-01", (189, 773)
 
 
@@ -53,6 +62,11 @@ def permute_number(value: Column, radices: tuple[int, int], key: str) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS // 2)), start, mix, lambda h: h["left"] * b + h["right"])
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
 def permute_text(value: Column, key: str) -> Column:
     """Permute the texts of one format: each letter and digit moves within its own class."""
 
@@ -101,6 +115,31 @@ def _card(value: Column, key: str) -> Column:
     )
 
 
+def _changed(old: Column, new: Column) -> Column:
+    """A piece of text and how many pseudonyms it has: the old piece if there is no new one."""
+    return F.struct(F.coalesce(new, old).alias("text"), new.isNotNull().cast("int").alias("n"))
+
+
+def _cards(numbers: Column, key: str) -> Column:
+    """Replace the cards among numbers that stand next to each other."""
+
+    def replaced(text: Column, pattern: Column, rest: Callable[[Column], Column]) -> Column:
+        pieces = F.flatten(F.zip_with(
+            F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
+            lambda plain, card: F.array(rest(plain), _changed(card, _card(card, key))),
+        ))
+        return _bound(pieces, lambda p: F.struct(
+            F.array_join(p["text"], "").alias("text"), F.aggregate(p["n"], F.lit(0), lambda total, n: total + n).alias("n"),
+        ))
+
+    # a card can begin at every group of digits, so the candidates overlap
+    written = F.regexp_extract_all(numbers, F.lit(f"(?=({WRITTEN_CARD}))"), F.lit(1))
+    valid = F.filter(F.array_distinct(written), lambda card: check_sum(F.regexp_replace(card, r"\D", "")) == 0)
+    known = F.concat(F.lit(r"(?<!\d)(?:(?!)"), F.array_join(F.transform(valid, lambda card: F.concat(F.lit("|"), card)), ""), F.lit(r")(?!\d)"))
+    # what is left may be a card in other groups
+    return _bound(known, lambda pattern: replaced(numbers, pattern, lambda plain: replaced(plain, F.lit(CARD), lambda x: _changed(x, F.lit(None).cast("string")))))
+
+
 def _address(value: Column, key: str) -> Column:
     octets = F.transform(F.split(value, r"\."), lambda x: x.cast("long"))
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda total, x: total * 256 + x)
@@ -130,7 +169,7 @@ def _day(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value; NULL if the value fails its check."""
+    """One found value with its pseudonyms (`text`) and their number (`n`), 0 if the value fails its check."""
 
     def after(pattern: str, end: str = "") -> Column:
         """Permute what follows the part that the pattern matches, up to `end`."""
@@ -139,14 +178,14 @@ def pseudonym(value: Column, key: str) -> Column:
         return F.concat(start, permute_text(rest, key), F.substring(value, F.length(value) - len(end) + 1, F.lit(len(end))))
 
     name = F.regexp_extract(value, "^[^@]*", 0)
-    return (
+    single = (
         F.when(value.rlike(r"^(?:[^@\"']+)@"), F.concat(permute_text(name, key), F.substring(value, F.length(name) + 1, F.length(value))))
         .when(value.rlike(r"[\"']$"), after(r"^[^\"']*[\"']", '"'))
         .when(value.startswith("+"), after(r"^\+\d{1,3}(?=\D)|^\+\d"))
         .when(value.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), _address(value, key))
-        .when(F.length(value) == 10, _day(value, key))
-        .otherwise(_card(value, key))
+        .when(value.rlike(f"^{DAY}$"), _day(value, key))
     )
+    return F.when(value.rlike(r"^\d[\d -]{12,}$"), _cards(value, key)).otherwise(_changed(value, single))
 
 
 def pseudonymise(docs: DataFrame, text: Column, key: str) -> DataFrame:
@@ -156,16 +195,13 @@ def pseudonymise(docs: DataFrame, text: Column, key: str) -> DataFrame:
     without personal data comes back unchanged; a NULL text stays NULL with 0 replaced.
     The plan has no shuffle: each text is rewritten where it is read.
     """
-    found = F.transform(
-        F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)),
-        lambda value: F.struct(value.alias("old"), pseudonym(value, key).alias("new")),
-    )
+    found = F.transform(F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)), lambda value: pseudonym(value, key))
     rows = packed(docs, text=text, found=F.when(text.rlike("[0-9@=:]"), found))
     between = F.split("text", PERSONAL, -1)
     rebuilt = F.array_join(
-        F.zip_with(between, "found", lambda plain, value: F.concat(plain, F.coalesce(value["new"], value["old"], F.lit("")))), ""
+        F.zip_with(between, "found", lambda plain, value: F.concat(plain, F.coalesce(value["text"], F.lit("")))), ""
     )
-    replaced = F.size(F.filter("found", lambda value: value["new"].isNotNull()))
+    replaced = F.aggregate("found", F.lit(0), lambda total, value: total + value["n"])
     return rows.select(
         "row",
         F.when(F.size("found") > 0, rebuilt).otherwise(F.col("text")).alias("safe_text"),

@@ -157,3 +157,31 @@ def test_pseudonyms_of_different_days_differ(spark):
     days = [(k, f"{1900 + k // 300}-{k % 12 + 1:02}-{k % 25 + 1:02}") for k in range(900)]
     found = pseudonymise(table(spark, days), F.col("text"), "key").select("row.text", "safe_text").distinct().collect()
     assert len({r.safe_text for r in found}) == len({day for _, day in days})
+
+
+def test_cards_between_other_numbers_are_replaced(spark):
+    # all cards, mail addresses and telephone numbers here are made up for the test
+    card, amex = "4111 1111 1111 1111", "3782 822463 10005"
+    around = [
+        "{} 12/27", "{} 123", "2 {}", "2024 {}", "{} 1227 123", "12 345 {} 99 7", "{}-123", "{} 05/03/2019", "{} 7@mail.example.com",
+        "+44 171 555 2028 {}", "{} 12a", "{} 99-12a",
+    ]
+    texts = [a.format(c) for c in (card, amex, card.replace(" ", ""), card.replace(" ", "-")) for a in around]
+    texts += [f"{card} {amex} 12", "41111111 11111111", f"41111111 11111111 {card}"]
+    found = by_id(pseudonymise(table(spark, [*enumerate(texts), (900, card), (901, amex)]), F.col("text"), "key"))
+    for k, text in enumerate(texts):
+        safe = found[k].safe_text
+        assert not any(part in safe for part in ("1111 1111", "1111-1111", "11111111", "822463")), (text, safe)
+        assert re.sub(r"\d", "0", safe) == re.sub(r"\d", "0", text) or "@" in text
+        if text.startswith(card):
+            assert safe.startswith(found[900].safe_text)
+    assert found[0].safe_text == found[900].safe_text + " 12/27" and found[2].safe_text == "2 " + found[900].safe_text
+    assert found[7].n_replaced == found[8].n_replaced == found[9].n_replaced == 2
+    assert found[len(texts) - 3].safe_text == f"{found[900].safe_text} {found[901].safe_text} 12"
+
+
+def test_dates_between_other_numbers_are_replaced(spark):
+    texts = ["12345 2019-03-05 10:00", "1234567890 2019-03-05", "1234567890123 05/03/2019", "2019-03-05"]
+    found = by_id(pseudonymise(table(spark, enumerate(texts)), F.col("text"), "key"))
+    assert found[0].safe_text == f"12345 {found[3].safe_text} 10:00" and found[1].safe_text == f"1234567890 {found[3].safe_text}"
+    assert found[2].n_replaced == 1 and found[2].safe_text.startswith("1234567890123 ") and "05/03/2019" not in found[2].safe_text
