@@ -36,7 +36,7 @@ PHONE = rf"(?<![\w+])\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2}}(?:
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DAY = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
 CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
-SECRET = r"(?i:\b(?:token|secret|password|passwd|api_key|apikey)) ?[=:] ?[\"'][\w+/=.-]{8,256}+[\"']"
+SECRET = r"(?i:\b(?:token|secret|password|passwd|api_key|apikey)) ?[=:] ?[\"'][\w+/=.-]{8,}+[\"']"
 # numbers next to each other, up to a date or a mail address: any of them may belong to a card
 _NUMBER = r"\d++(?:-\d++)*+(?![\w-]|\.\d)"
 NUMBERS = rf"(?<![\w.+-])(?=(?:[ -]?\d){{13}}){_NUMBER}(?: (?!{DAY}|{MAIL}){_NUMBER})*+"
@@ -71,7 +71,7 @@ def permute_text(value: Column, key: str) -> Column:
     """Permute the texts of one format: each letter and digit moves within its own class."""
 
     def shifted(half: Column, other: Column, step: Column) -> Column:
-        def move(char: Column, place: Column) -> Column:
+        def move(char: Column, place: Column, noise: Column) -> Column:
             by = F.conv(F.substring(noise, (place % 30) * 4 + 1, F.lit(4)), 16, 10).cast("int") + F.floor(place / 30).cast("int")
             code = F.ascii(char)
 
@@ -84,14 +84,15 @@ def permute_text(value: Column, key: str) -> Column:
             )
 
         noise = F.sha2(F.concat_ws("|", F.lit(key), step.cast("string"), other), 512)
-        return F.when(half == "", half).otherwise(F.array_join(F.transform(F.split(half, ""), move), ""))
+        moved = _bound(noise, lambda n: F.array_join(F.transform(F.split(half, ""), lambda char, place: move(char, place, n)), ""))
+        return F.when(half == "", half).otherwise(moved)
 
     middle = F.floor(F.length(value) / 2).cast("int")
     start = F.struct(F.substring(value, F.lit(1), middle).alias("left"), F.substring(value, middle + 1, F.length(value)).alias("right"))
 
     def mix(halves: Column, step: Column) -> Column:
         left = shifted(halves["left"], halves["right"], step * 2)
-        return F.struct(left.alias("left"), shifted(halves["right"], left, step * 2 + 1).alias("right"))
+        return _bound(left, lambda x: F.struct(x.alias("left"), shifted(halves["right"], x, step * 2 + 1).alias("right")))
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS // 2)), start, mix, lambda h: F.concat(h["left"], h["right"]))
 

@@ -185,3 +185,12 @@ def test_dates_between_other_numbers_are_replaced(spark):
     found = by_id(pseudonymise(table(spark, enumerate(texts)), F.col("text"), "key"))
     assert found[0].safe_text == f"12345 {found[3].safe_text} 10:00" and found[1].safe_text == f"1234567890 {found[3].safe_text}"
     assert found[2].n_replaced == 1 and found[2].safe_text.startswith("1234567890123 ") and "05/03/2019" not in found[2].safe_text
+
+
+def test_long_credentials_are_replaced(spark):
+    # the credentials are made up for the test
+    values = ["aB3." * n for n in (2, 64, 65, 2000)]
+    found = by_id(pseudonymise(table(spark, [(k, f'token = "{v}"') for k, v in enumerate(values)]), F.col("text"), "key"))
+    for k, value in enumerate(values):
+        assert found[k].n_replaced == 1 and value not in found[k].safe_text
+        assert re.fullmatch(r'token = "([a-z][A-Z]\d\.)+"', found[k].safe_text) and len(found[k].safe_text) == len(value) + 10
