@@ -34,7 +34,7 @@ WRITTEN_CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{
 # a telephone number ends where a card begins
 PHONE = rf"(?<![\w+])\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2}}(?:[ .-]?(?!{WRITTEN_CARD})\d{{2,4}}){{0,2}}(?!\d)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
-DAY = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?![\w/-]|\.\d)"
+DAY = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!(?!T\d)[\w/-]|\.\d)"
 CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
 SECRET = r"(?i:\b(?:token|secret|password|passwd|api_key|apikey)) ?[=:] ?[\"'][\w+/=.-]{8,}+[\"']"
 # numbers next to each other, up to a date or a mail address: any of them may belong to a card

@@ -194,3 +194,10 @@ def test_long_credentials_are_replaced(spark):
     for k, value in enumerate(values):
         assert found[k].n_replaced == 1 and value not in found[k].safe_text
         assert re.fullmatch(r'token = "([a-z][A-Z]\d\.)+"', found[k].safe_text) and len(found[k].safe_text) == len(value) + 10
+
+
+def test_the_date_of_a_timestamp_is_replaced(spark):
+    texts = ["1980-05-01", "1980-05-01T00:00:00Z", "1980-05-01Tea"]
+    found = by_id(pseudonymise(table(spark, enumerate(texts)), F.col("text"), "key"))
+    assert found[1].safe_text == found[0].safe_text + "T00:00:00Z" and found[0].safe_text != texts[0]
+    assert found[2].safe_text == texts[2]
