@@ -156,9 +156,10 @@ def link_near_duplicates(
     sign = text_function(lambda: signer(words, bands_for(similarity, recall, rows), rows), "digest binary, bands array<long>")
     signed = stored(rows_in.select("doc_id", sign(with_id).alias("s")).select("doc_id", "s.*"))
 
-    sets = signed.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("member"), F.count(F.lit(1)).alias("copies"))
-    sets = stored(sets)
-    standing = signed.join(sets.select("digest", F.col("member").alias("doc_id")), ["digest", "doc_id"])
+    # equal n-gram sets have equal bands, so one row stands for all, also for rows that repeat an id
+    classes_in = signed.where(F.col("digest").isNotNull()).groupBy("digest")
+    standing = stored(classes_in.agg(F.min("doc_id").alias("member"), F.count(F.lit(1)).alias("copies"), F.first("bands").alias("bands")))
+    sets = standing.drop("bands")
     in_bands = standing.select("digest", F.explode("bands").alias("band"))
     h1, h2 = F.xxhash64("digest"), F.xxhash64(F.lit(1), "digest")
     shared = in_bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(h1).alias("x1"), F.bit_xor(h2).alias("x2")).where("n > 1")

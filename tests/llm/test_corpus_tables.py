@@ -63,9 +63,15 @@ def grams(text):
     return frozenset(tuple(words[k : k + 5]) for k in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def test_near_duplicates_equal_brute_force(spark, rows):
-    unique = {doc_id: (doc_id, text, source) for doc_id, text, source in rows if doc_id is not None}
-    found = {r.doc_id: r for r in link_near_duplicates(table(spark, unique.values()), F.col("doc_id"), F.col("text")).collect()}
+@pytest.mark.parametrize("times", [1, 2])
+def test_near_duplicates_equal_brute_force(spark, rows, times):
+    rows = [row for row in rows if row[0] is not None] * times
+    unique = {doc_id: (doc_id, text, source) for doc_id, text, source in rows}
+    n_rows = Counter(doc_id for doc_id, _, _ in rows)
+    results = link_near_duplicates(table(spark, rows), F.col("doc_id"), F.col("text")).collect()
+    assert Counter(r.doc_id for r in results) == n_rows
+    found = {r.doc_id: r for r in results}
+    assert len(set(results)) == len(found)
     sets = {doc_id: grams(text) for doc_id, (_, text, _) in unique.items()}
     links = defaultdict(set)
     for a, x in sets.items():
@@ -78,7 +84,8 @@ def test_near_duplicates_equal_brute_force(spark, rows):
             new = set().union(*(links[d] for d in new)) - group
             group |= new
         assert found[doc_id].class_id == min(group)
-        assert found[doc_id].n_links == len(links[doc_id])
+        copies = n_rows[doc_id] - 1 if sets[doc_id] else 0
+        assert found[doc_id].n_links == sum(n_rows[d] for d in links[doc_id]) + copies
         assert found[doc_id].n_text_links == len({sets[d] for d in links[doc_id]} - {sets[doc_id]})
 
 
