@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarlens.llm import (
-    bpe, exact_dedup, language_id, license_scan, mixing, near_duplicates, pseudonyms, quality, sharding, url_filter,
+    bpe, exact_dedup, filter_audit, fingerprints, language_id, license_scan, mixing, near_duplicates, pseudonyms, quality, sharding, url_filter,
 )
-from cellarlens.llm.common import WORD_PATTERN
+from cellarlens.llm.common import WORD_PATTERN, stored
+from cellarlens.llm.filter_audit import text_counts
 from cellarlens.session import load_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -24,6 +25,7 @@ ALLOWED = ("example.net/en/", "org/fr/")
 #: Name parts of hosts that serve as labelled examples of URLs to block.
 UNWANTED = ("ads", "adult", "bets", "casino", "pills", "spam")
 TOKENIZER = "word_bpe_49k.json"
+MIN_WORDS = 200
 
 
 def mix(docs: DataFrame) -> DataFrame:
@@ -145,3 +147,34 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 def encode_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document encoded to tokens and decoded again."""
     return encode(load_table(spark, base_dir, "documents").select("doc_id", "text"))
+
+
+def compare_filter_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order, and what good or toxic texts go with it.
+
+    A: fewer than 200 words. B: fewer than half of the words are different. C: more than 2% capitals.
+    D: holds one of `#$%&*|`. E: a document with a smaller id has the same text.
+    """
+    docs = load_table(spark, base_dir, "documents").select("doc_id", "source", "text")
+    labels = load_table(spark, base_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    counted = stored(docs.select("doc_id", "source", digest.alias("digest"), text_counts(F.col("text")).alias("n")))
+    firsts = counted.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))
+    rows = counted.join(firsts, ["digest", "doc_id"], "left").join(labels, "doc_id", "left")
+    n = F.col("n")
+    fails = {
+        "A": n["words"] < MIN_WORDS,
+        "B": 100 * n["distinct"] < 50 * n["words"],
+        "C": 100 * n["capitals"] > 2 * n["characters"],
+        "D": n["symbols"] > 0,
+        "E": F.col("first").isNull() & F.col("doc_id").isNotNull(),
+    }
+    return filter_audit.audit_filters(rows, F.col("source"), fails, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+
+
+def cluster_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its cluster of near-duplicates."""
+    docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
+    found = fingerprints.cluster_fingerprints(docs, F.col("doc_id"), F.col("text"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
