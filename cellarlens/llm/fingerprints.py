@@ -83,15 +83,22 @@ def bit_mask(bits: list[int] | tuple[int, ...]) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def search_cost(fingerprints: np.ndarray, bits: list[int], threshold: int, n: int) -> float:
-    """The estimated work of one part for `n` fingerprints: keys to look up and candidate pairs."""
-    if threshold < 0:
-        return 0.0
+def search_costs(fingerprints: np.ndarray, bits: list[int], limit: int, n: int) -> dict[int, float]:
+    """The estimated work of one part among `n` fingerprints, for each threshold from -1 to `limit`.
+
+    It counts the keys to look up and the candidate pairs. The share of pairs comes from the given
+    fingerprints, and is at least that of random ones.
+    """
     values = fingerprints & np.int64(bit_mask(bits))
-    near = sum(int((np.bitwise_count(values[k + 1 :] ^ v) <= threshold).sum()) for k, v in enumerate(values))
-    keys = sum(math.comb(len(bits), k) for k in range(threshold + 1))
-    share = max(near / max(math.comb(len(values), 2), 1), keys / 2.0 ** len(bits))
-    return n * keys + share * n * n / 2
+    pairs = np.zeros(BITS + 1, np.int64)
+    for k, value in enumerate(values[:-1]):
+        pairs += np.bincount(np.bitwise_count(values[k + 1 :] ^ value), minlength=BITS + 1)
+    costs, keys = {-1: 0.0}, 0
+    for threshold in range(limit + 1):
+        keys += math.comb(len(bits), threshold)
+        share = max(pairs[: threshold + 1].sum() / max(pairs.sum(), 1), keys / 2.0 ** len(bits))
+        costs[threshold] = n * keys + share * n * n / 2
+    return costs
 
 
 def choose_thresholds(costs: list[dict[int, float]], limit: int) -> tuple[float, list[int]]:
@@ -113,10 +120,9 @@ def choose_thresholds(costs: list[dict[int, float]], limit: int) -> tuple[float,
 def plan_search(fingerprints: np.ndarray, n: int, limit: int) -> list[tuple[int, list[int]]]:
     """(mask of a part, changes to look up in it) for the cheapest search among `n` fingerprints."""
     plans = []
-    for parts in range(1, limit + 3):
+    for parts in range(2, limit + 3):
         groups = group_bits(fingerprints, parts)
-        costs = [{t: search_cost(fingerprints, bits, t, n) for t in range(-1, min(limit, 1 if parts > 1 else limit) + 1)} for bits in groups]
-        cost, thresholds = choose_thresholds(costs, limit)
+        cost, thresholds = choose_thresholds([search_costs(fingerprints, bits, limit, max(n, 1)) for bits in groups], limit)
         plans.append((cost, [(bit_mask(bits), [bit_mask(c) for k in range(t + 1) for c in combinations(bits, k)])
                              for bits, t in zip(groups, thresholds) if t >= 0]))
     return min(plans, key=lambda plan: plan[0])[1]
@@ -190,15 +196,19 @@ def linker(limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return link
 
 
+def changed(value: Column, changes: list[int], shown: Callable[[Column], Column] = lambda key: key) -> Column:
+    """An array of `value` with each of the changes made to its bits."""
+    return F.transform(F.array(*[F.lit(c).cast("long") for c in changes]), lambda c: shown(value.bitwiseXOR(c)))
+
+
 def link_by_neighbours(fingerprints: DataFrame, limit: int) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints within `limit` bits, without comparing pairs.
 
     Every fingerprint visits all numbers that differ from it in up to half of `limit` bits, and
     those that meet are linked to the least of them. No number has more visitors than that.
     """
-    changes = [F.lit(bit_mask(bits)).cast("long") for k in range(limit // 2 + 1) for bits in combinations(range(BITS), k)]
-    value = F.col("fingerprint")
-    visits = fingerprints.select("fingerprint", F.explode(F.transform(F.array(*changes), lambda c: value.bitwiseXOR(c))).alias("at"))
+    changes = [bit_mask(bits) for k in range(limit // 2 + 1) for bits in combinations(range(BITS), k)]
+    visits = fingerprints.select("fingerprint", F.explode(changed(F.col("fingerprint"), changes)).alias("at"))
     met = visits.groupBy("at").agg(F.collect_list("fingerprint").alias("all")).where(F.size("all") > 1)
     return met.select(F.explode("all").alias("a"), F.array_min("all").alias("b")).where("a != b")
 
@@ -223,9 +233,9 @@ def cluster_fingerprints(docs: DataFrame, doc_id: Column, text: Column, words: i
     known = [row.fingerprint for row in sample.collect()]
     parts = plan_search(np.array(known or [0], np.int64), distinct.count(), limit)
     value = F.col("fingerprint")
-    keys = [F.struct(F.lit(k).cast("long").alias("part"), value.bitwiseAND(F.lit(mask)).bitwiseXOR(F.lit(change)).alias("key"))
-            for k, (mask, changes) in enumerate(parts) for change in changes]
-    probes = distinct.select("fingerprint", F.explode(F.array(*keys)).alias("k")).select("k.*", "fingerprint")
+    keys = [changed(value.bitwiseAND(F.lit(mask)), changes, lambda key, k=k: F.struct(F.lit(k).cast("long").alias("part"), key.alias("key")))
+            for k, (mask, changes) in enumerate(parts)]
+    probes = distinct.select("fingerprint", F.explode(F.concat(*keys)).alias("k")).select("k.*", "fingerprint")
     compared = stored(probes.repartition("part", "key").sortWithinPartitions("part", "key").mapInArrow(linker(limit), "a long, b long"))
     crowded = compared.where("b is null").select(F.col("a").alias("fingerprint")).distinct()
     roots = component_roots(compared.where("b is not null").unionByName(link_by_neighbours(crowded, limit)))
