@@ -30,8 +30,9 @@ ship_by_value(sys.modules[__name__])
 WORD_END = "</w>"
 NEVER = 1 << 62
 NUMBER = "I"  # 32 bits without a sign
-#: Words and arcs that a task keeps; beyond that it starts afresh, with the same results.
-KEPT_WORDS, KEPT_ARCS = 400_000, 1_000_000
+#: What a task keeps: bytes of encoded words, and a number of arcs. Results do not depend on it.
+KEPT_BYTES, KEPT_ARCS = 48 << 20, 250_000
+ENTRY_BYTES = 200  # what an encoded word takes besides its text and ids
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
 #: Python splits texts at these controls, which are no white space here.
 CONTROLS = regex.compile("[\x1c-\x1f]")
@@ -63,6 +64,7 @@ class Automaton:
             self.gadgets[u << 32 | v] = time
         self.arcs: dict[int, bool] = {}
 
+        self.longest = max(map(len, self.final), default=0)
         # the longest token that starts each beginning of a token, and the next shorter one
         self.beginnings: dict[str, int] = {}
         self.sizes, self.shorter = [0] * size, [-1] * size
@@ -106,9 +108,9 @@ class Automaton:
         comes to no place twice, as one path at most spells each beginning of the word.
         """
         beginnings, final, shorter, sizes, arcs = self.beginnings.get, self.final.get, self.shorter, self.sizes, self.arcs.get
-        path, at, end, state = [], 0, len(word), -1
+        path, at, end, state, longest = [], 0, len(word), -1, self.longest
         while at < end:
-            token = final(word[at:], -1)
+            token = final(word[at:], -1) if end - at <= longest else -1
             if token < 0:
                 stop = at + 1
                 while stop < end and (longer := beginnings(word[at:stop])) is not None:
@@ -127,15 +129,25 @@ class Automaton:
 
 
 class Table(dict):
-    """Text to the bytes of its token ids, filled by a function when first asked."""
+    """Text to the bytes of its token ids, filled by a function when first asked.
+
+    When half of the allowed bytes are in use, the entries become the older half. Those that are
+    asked for again come back, and the others go with the next change.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
+        self.encode, self.size, self.older = encode, 0, {}
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= KEPT_WORDS:
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self.encode(text)
+        self.size += ENTRY_BYTES + len(text) + len(ids)
+        if self.size > KEPT_BYTES // 2:
+            self.older = dict(self)
             self.clear()
-        ids = self[text] = self.encode(text)
+            self.size = ENTRY_BYTES + len(text) + len(ids)
+        self[text] = ids
         return ids
 
 
@@ -152,9 +164,8 @@ class Codec:
         self.labels = self.automaton.labels | {number: text for text, number in special.items()}
         self.special = {text: np.array([number], "<u4").tobytes() for text, number in special.items()}
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
-        pattern, encode = regex.compile(WORDS), self.automaton.encode
-        self.words = Table(lambda word: array(NUMBER, encode(word.encode().decode("latin-1"))).tobytes())
-        self.runs = Table(lambda run: b"".join(map(self.words.__getitem__, pattern.findall(run))))
+        self.pattern = regex.compile(WORDS)
+        self.runs = Table(self._encode_run)
 
     def encode(self, text: str) -> bytes:
         """The token ids as little-endian 32-bit numbers."""
@@ -168,7 +179,14 @@ class Codec:
             text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
         text = text.lower()
         # no word goes across white space, so the runs between are looked up whole
-        return self.runs.encode(text) if CONTROLS.search(text) else b"".join(map(self.runs.__getitem__, text.split()))
+        return self._encode_run(text) if CONTROLS.search(text) else b"".join(map(self.runs.__getitem__, text.split()))
+
+    def _encode_run(self, run: str) -> bytes:
+        """The tokens of a text without white space between its words."""
+        words = self.pattern.findall(run)
+        if words != [run]:
+            return b"".join(map(self.runs.__getitem__, words))
+        return array(NUMBER, self.automaton.encode(run.encode().decode("latin-1"))).tobytes()
 
     def decode(self, ids: bytes) -> str:
         """The labels of the tokens, with a blank between them."""
