@@ -52,36 +52,33 @@ PARSED = T.StructType([
 ])
 
 
+_TEXTS = ("marker", "date_text", "total_text")
+_READ = {"signed_in": pa.bool_()} | {
+    name: pa.list_(pa.struct([(f.name, pa.bool_() if f.dataType == T.BooleanType() else pa.string()) for f in kind]))
+    for name, kind in (("anchors", ANCHOR), ("buttons", BUTTON))
+} | dict.fromkeys(_TEXTS, pa.string())
+
+
 def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema([
-        ("page_id", pa.int64()), ("url", pa.string()), ("signed_in", pa.bool_()),
-        ("anchors", pa.list_(pa.struct([(n, pa.string()) for n in ("href", "text", "first_text", "cls")]))),
-        ("buttons", pa.list_(pa.struct([(n, pa.string()) for n in ("text", "first_text", "cls", "onclick")]
-                                       + [("in_row", pa.bool_()), ("in_actions", pa.bool_())]))),
-        ("marker", pa.string()), ("date_text", pa.string()), ("total_text", pa.string()),
-    ])
     for batch in batches:
-        cols = batch.to_pydict()
-        parts = [page_reader.read_page(h) for h in cols["html"]]
-        yield pa.RecordBatch.from_arrays([
-            pa.array(cols["page_id"], pa.int64()),
-            pa.array(cols["url"], pa.string()),
-            pa.array([p["signed_in"] for p in parts], pa.bool_()),
-            pa.array([p["anchors"] for p in parts], schema.field("anchors").type),
-            pa.array([p["buttons"] for p in parts], schema.field("buttons").type),
-            pa.array([p["marker"] for p in parts], pa.string()),
-            pa.array([p["date_text"] for p in parts], pa.string()),
-            pa.array([p["total_text"] for p in parts], pa.string()),
-        ], schema=schema)
-
-
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """(page_id, url, signed_in, anchors, buttons, marker, date_text, total_text) per page.
-
-    Every input page gives one row, also when its HTML is NULL or cannot be read. Pages are
-    dealt out evenly first, since reading them costs far more than moving them.
+        parts = [page_reader.read_page(html) for html in batch.column("html").to_pylist()]
+        kept = {name: batch.column(name) for name in batch.schema.names if name != "html"}
+        yield pa.record_batch(kept | {name: pa.array([part[name] for part in parts], kind) for name, kind in _READ.items()})
+
+
+def parse_pages(pages: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(page_id, url, signed_in, anchors, buttons, marker, date_text, total_text) per page, and
+    `fetched_at` in front if the pages have it.
+
+    Every input page gives one row, also when its HTML is NULL or cannot be read. Pages are read
+    where they lie, without a shuffle. A table in one file is read by one task; `partitions`
+    first deals its pages out to that many.
     """
-    return pages.select("page_id", "url", "html").repartition("page_id").mapInArrow(_parse_batches, PARSED)
+    kept = ["fetched_at"] if "fetched_at" in pages.columns else []
+    rows = pages.select(*kept, "page_id", "url", "html")
+    if partitions:
+        rows = rows.repartition(partitions, "page_id")
+    return rows.mapInArrow(_parse_batches, T.StructType([rows.schema[c] for c in kept] + PARSED.fields))
 
 
 def collapse(text: Column) -> Column:
@@ -226,16 +223,44 @@ def order_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def latest_fetch(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each URL (greatest fetched_at, then page_id), with its fetch count.
+def page_extracts(parsed: DataFrame) -> DataFrame:
+    """One row per page with its kind, order fields and links; link arrays are empty, never NULL."""
+    marked = F.col("marker").isNotNull()
+
+    def urls(items: Column) -> Column:
+        return F.coalesce(_absolute_all(items), F.array().cast("array<string>"))
+
+    def hrefs(anchors: Column) -> Column:
+        return urls(F.transform(anchors, lambda a: a["href"]))
 
-    A max over a struct per URL is a partial aggregation, so a URL fetched very many
-    times is combined map-side; only the winning page id is joined back for its HTML.
+    def pointing_to(path: str) -> Column:
+        return hrefs(F.filter("anchors", lambda a: a["href"].contains(path)))
+
+    return parsed.select(
+        "page_id", "url", "fetched_at", F.year("fetched_at").alias("load_year"),
+        "signed_in", (F.size(_view_link_items()) > 0).alias("is_history"), marked.alias("is_order"),
+        F.when(marked, strip_order_label(collapse(F.col("marker")))).alias("order_number"),
+        F.when(marked, strip_text(F.col("date_text"))).alias("order_date"),
+        F.when(marked, strip_text(F.col("total_text"))).alias("order_total"),
+        urls(_receipt_items()).alias("receipts"), urls(_notes_items()).alias("wine_notes"),
+        hrefs(view_button_items()).alias("order_buttons"),
+        pointing_to(ORDER_DETAILS_PATH).alias("order_links"), pointing_to(PRODUCT_PATH).alias("product_links"),
+    )
+
+
+def newest_fetches(pages: DataFrame) -> DataFrame:
+    """(url, page_id, fetches) of each URL's latest fetch: greatest fetched_at, then page_id.
+
+    A max over a struct per URL is a partial aggregation, so a URL fetched very many times is
+    combined map-side.
     """
-    best = pages.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "page_id")).alias("_b"), F.count(F.lit(1)).alias("fetches"))
-    winners = best.select("url", F.col("_b.page_id").alias("page_id"), "fetches")
-    return pages.join(winners, ["url", "page_id"], "inner").select("url", "page_id", "fetched_at", "html", "fetches")
+    best = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_b"), F.count(F.lit(1)).alias("fetches"))
+    return best.select("url", F.col("_b.page_id").alias("page_id"), "fetches")
+
+
+def latest_fetch(pages: DataFrame) -> DataFrame:
+    """The latest fetch of each URL with its HTML and fetch count; only ids are grouped."""
+    return pages.join(newest_fetches(pages), ["url", "page_id"], "inner").select("url", "page_id", "fetched_at", "html", "fetches")
 
 
 LINK_SALTS = 16
@@ -270,8 +295,8 @@ def crawl(pages_latest: DataFrame, parsed: DataFrame, seed: Column) -> DataFrame
 
     The link graph (distinct source -> target URL edges among fetched pages) is built once
     and checkpointed; each round joins the current frontier to it and keeps URLs not yet
-    reached. The reached set is checkpointed every round so lineage stays short, and the
-    loop ends when a round adds nothing.
+    reached. Only these are stored, so lineage stays short, and the loop ends when a round
+    adds nothing.
     """
     nodes = pages_latest.select("url", "page_id")
     out_links = links_matching(parsed, "/").select(F.col("page_id").alias("_src_id"), F.col("url").alias("_dst"))
@@ -288,7 +313,7 @@ def crawl(pages_latest: DataFrame, parsed: DataFrame, seed: Column) -> DataFrame
         new = checkpointed(step.join(reached, "url", "left_anti").select("url", F.lit(depth).alias("depth")))
         if new.isEmpty():
             break
-        reached = checkpointed(reached.unionByName(new))
+        reached = reached.unionByName(new)
         frontier = new
     return reached.join(nodes, "url").select("url", "page_id", F.col("depth").cast("int"))
 

@@ -3,7 +3,8 @@
 
 Pages are parsed once per job. Jobs that use the parse twice checkpoint it to the
 shared checkpoint folder first, so the Python stage runs once and later stages read
-the stored result.
+the stored result. Jobs that take a `page_table`, a folder, keep the parsed pages there and
+only parse pages that are new to it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from cellarlens.operators import pages as P
 from cellarlens.plans.purchases import merged_purchases
 from cellarlens.schemas import ORDER_DETAILS_PATH, ORDER_HISTORY_PATH, ORDER_RECORD_SCHEMA
 from cellarlens.session import checkpointed, load_table, new_output_dir
+from cellarlens.sources import page_tables
 from cellarlens.sources.sinks import read_table, write_table
 
 
@@ -24,8 +26,12 @@ def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_table(spark, base_dir, "site_pages")
 
 
-def _parsed(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.parse_pages(_pages(spark, base_dir))
+def _parsed(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    """The parsed pages, from the stored table in `page_table` if one is given."""
+    if page_table is None:
+        return P.parse_pages(_pages(spark, base_dir))
+    page_tables.load_pages(spark, page_table, _pages(spark, base_dir))
+    return page_tables.read_parsed(spark, page_table)
 
 
 def _files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,54 +43,67 @@ def read_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.latest_fetch(_pages(spark, base_dir))
 
 
-def links_matching(spark: SparkSession, base_dir: str, substring: str = ORDER_DETAILS_PATH) -> DataFrame:
+def stored_page_extracts(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    """Everything read from the fetched pages, loaded into a stored table one year of fetches at a time.
+
+    Without `page_table` a new table is made.
+    """
+    page_table = page_table or new_output_dir(spark, "page_table")
+    pages = _pages(spark, base_dir)
+    year = F.year("fetched_at")
+    for load_year in sorted(r[0] for r in pages.select(year).distinct().collect()):  # one row per calendar year
+        page_tables.load_pages(spark, page_table, pages.where(year == load_year))
+    return P.page_extracts(page_tables.read_parsed(spark, page_table))
+
+
+def links_matching(spark: SparkSession, base_dir: str, substring: str = ORDER_DETAILS_PATH, page_table: str | None = None) -> DataFrame:
     """Anchors whose href contains `substring`, per page in document order, made absolute."""
-    return P.links_matching(_parsed(spark, base_dir), substring)
+    return P.links_matching(_parsed(spark, base_dir, page_table), substring)
 
 
-def view_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.view_links(_parsed(spark, base_dir))
+def view_links(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return P.view_links(_parsed(spark, base_dir, page_table))
 
 
-def view_buttons(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.view_buttons(_parsed(spark, base_dir))
+def view_buttons(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return P.view_buttons(_parsed(spark, base_dir, page_table))
 
 
-def classify_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.classify_pages(_parsed(spark, base_dir))
+def classify_pages(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return P.classify_pages(_parsed(spark, base_dir, page_table))
 
 
-def count_order_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.count_order_links(_parsed(spark, base_dir))
+def count_order_links(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return P.count_order_links(_parsed(spark, base_dir, page_table))
 
 
-def order_number(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.order_fields(_parsed(spark, base_dir)).select("page_id", "order_number")
+def order_number(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return P.order_fields(_parsed(spark, base_dir, page_table)).select("page_id", "order_number")
 
 
-def order_date(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.order_fields(_parsed(spark, base_dir)).select("page_id", "order_date")
+def order_date(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return P.order_fields(_parsed(spark, base_dir, page_table)).select("page_id", "order_date")
 
 
-def order_total(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.order_fields(_parsed(spark, base_dir)).select("page_id", "order_total")
+def order_total(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return P.order_fields(_parsed(spark, base_dir, page_table)).select("page_id", "order_total")
 
 
-def receipt_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.receipt_links(_parsed(spark, base_dir))
+def receipt_links(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return P.receipt_links(_parsed(spark, base_dir, page_table))
 
 
-def notes_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.notes_links(_parsed(spark, base_dir))
+def notes_links(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return P.notes_links(_parsed(spark, base_dir, page_table))
 
 
-def order_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.order_records(_parsed(spark, base_dir))
+def order_records(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return P.order_records(_parsed(spark, base_dir, page_table))
 
 
-def write_order_records(spark: SparkSession, base_dir: str) -> DataFrame:
+def write_order_records(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
     """Write the order records as JSON lines with null fields kept, and read them back."""
-    records = P.order_records(_parsed(spark, base_dir))
+    records = P.order_records(_parsed(spark, base_dir, page_table))
     path = new_output_dir(spark, "order_records")
     write_table(records, path, fmt="json", ignoreNullFields="false")
     return read_table(spark, path, ORDER_RECORD_SCHEMA, fmt="json")
@@ -147,47 +166,46 @@ def list_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.list_documents(_files(spark, base_dir))
 
 
-def _document_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.document_links(_parsed(spark, base_dir))
+def _document_links(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return P.document_links(_parsed(spark, base_dir, page_table))
 
 
-def match_latest_document(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.match_latest_document(_document_links(spark, base_dir), D.list_documents(_files(spark, base_dir)))
+def match_latest_document(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return D.match_latest_document(_document_links(spark, base_dir, page_table), D.list_documents(_files(spark, base_dir)))
 
 
-def archive_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+def archive_documents(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
     """Write every matched document's bytes under its archive name, partitioned by kind; read back."""
     files = _files(spark, base_dir)
-    matches = checkpointed(D.match_latest_document(_document_links(spark, base_dir), D.list_documents(files)))
+    matches = checkpointed(D.match_latest_document(_document_links(spark, base_dir, page_table), D.list_documents(files)))
     rows = D.archive_rows(matches, files)
     path = new_output_dir(spark, "archive_documents")
     write_table(rows, path, partition_by=["kind"])
     return read_table(spark, path, rows.schema)
 
 
-def orphan_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return D.orphan_documents(_document_links(spark, base_dir), D.list_documents(_files(spark, base_dir)))
+def orphan_documents(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
+    return D.orphan_documents(_document_links(spark, base_dir, page_table), D.list_documents(_files(spark, base_dir)))
 
 
 def superseded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.superseded_documents(D.list_documents(_files(spark, base_dir)))
 
 
-def order_document_status(spark: SparkSession, base_dir: str) -> DataFrame:
+def order_document_status(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
     """Per order shown on a latest fetch: link counts and the matched receipt and notes files."""
-    pages = _pages(spark, base_dir)
-    parsed_all = P.parse_pages(pages)
-    latest_ids = P.latest_fetch(pages).select("page_id")
-    parsed_latest = checkpointed(parsed_all.join(latest_ids, "page_id", "inner"))
-    orders = P.order_fields(parsed_latest).select("order_number")
-    latest_links = P.document_links(parsed_latest)
-    matches = D.match_latest_document(P.document_links(parsed_all), D.list_documents(_files(spark, base_dir)))
+    parsed = checkpointed(_parsed(spark, base_dir, page_table))
+    latest_ids = P.newest_fetches(parsed).select("page_id")
+    latest = parsed.join(latest_ids, "page_id", "left_semi")
+    orders = P.order_fields(latest).select("order_number")
+    latest_links = P.document_links(latest)
+    matches = D.match_latest_document(P.document_links(parsed), D.list_documents(_files(spark, base_dir)))
     return D.order_document_status(orders, latest_links, matches)
 
 
-def receipt_download(spark: SparkSession, base_dir: str) -> DataFrame:
+def receipt_download(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
     """Receipt URL and newest landed receipt for each order number shown on any fetch."""
-    numbers = P.order_fields(_parsed(spark, base_dir)).select("order_number")
+    numbers = P.order_fields(_parsed(spark, base_dir, page_table)).select("order_number")
     return D.receipt_download(numbers, D.list_documents(_files(spark, base_dir)))
 
 
@@ -234,6 +252,6 @@ def product_catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
                                load_table(spark, base_dir, "category_codes"))
 
 
-def scrape_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+def scrape_worklist(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
     """Order pages never captured, and receipts and tasting notes without a landed file."""
-    return O.scrape_worklist(_parsed(spark, base_dir), D.list_documents(_files(spark, base_dir)))
+    return O.scrape_worklist(_parsed(spark, base_dir, page_table), D.list_documents(_files(spark, base_dir)))
