@@ -5,10 +5,12 @@ values of the same format: a keyed Feistel network permutes each format's values
 values get equal pseudonyms in all documents and different values stay different. Without
 the key the original cannot be told from the pseudonym.
 
-* Payment cards (13 to 19 digits with a right check digit) become other valid cards. They are
-  also found between other numbers, such as an expiry date or a security code, if they are
-  written unbroken or in groups of 4-4-4-4, 4-6-5 or 4-6-4 digits.
-* Telephone numbers keep their country code and punctuation.
+* Payment cards (an issuer's prefix and length, and a right check digit) become other valid cards
+  of that issuer. They are also found between other numbers, such as an expiry date or a security
+  code, if they are written unbroken or in groups of 4-4-4-4, 4-6-5 or 4-6-4 digits.
+* Telephone numbers keep their country code, or their leading zero.
+* Cards and telephone numbers are permuted as digits alone and keep their punctuation, so one
+  number has one pseudonym however it is written.
 * IPv4 addresses become other IPv4 addresses.
 * Dates (`YYYY-MM-DD`, `DD/MM/YYYY`, `DD.MM.YYYY`) become other calendar dates of the years
   1800 to 2199, a span of 146,097 days.
@@ -29,10 +31,11 @@ from pyspark.sql import functions as F
 from cellarlens.llm.common import packed
 
 ROUNDS = 8
-MAIL = r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"
+MAIL = r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+){1,8}"
 WRITTEN_CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})(?!\d)"
 # a telephone number ends where a card begins
 PHONE = rf"(?<![\w+])\+\d{{1,3}}[ .-]?\(?\d{{2,4}}\)?(?:[ .-]?\d{{2,4}}){{2}}(?:[ .-]?(?!{WRITTEN_CARD})\d{{2,4}}){{0,2}}(?!\d)"
+NATIONAL_PHONE = r"(?<![\w.+/-]|\d )(?:\(\d{2,5}\) ?|0\d{2,4}[ -])\d{3,4}[ -]?\d{3,4}(?![\w/-]|\.\d| \d)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DAY = r"(?<![\w./-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4})(?!(?!T\d)[\w/-]|\.\d)"
 CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)"
@@ -40,7 +43,13 @@ SECRET = r"(?i:\b(?:token|secret|password|passwd|api_key|apikey)) ?[=:] ?[\"'][\
 # numbers next to each other, up to a date or a mail address: any of them may belong to a card
 _NUMBER = r"\d++(?:-\d++)*+(?![\w-]|\.\d)"
 NUMBERS = rf"(?<![\w.+-])(?=(?:[ -]?\d){{13}}){_NUMBER}(?: (?!{DAY}|{MAIL}){_NUMBER})*+"
-PERSONAL = "|".join((MAIL, PHONE, ADDRESS, DAY, NUMBERS, SECRET))
+PERSONAL = "|".join((MAIL, PHONE, NATIONAL_PHONE, ADDRESS, DAY, NUMBERS, SECRET))
+# issuers' prefixes and lengths
+ISSUED = (r"^(?:4\d{12}(?:\d{3}){0,2}|5[1-5]\d{14}|2(?:22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720)\d{12}|3[47]\d{13}"
+          r"|3(?:0[0-5]|[689]\d)\d{11}|35\d{14}|6(?:011|4[4-9]\d|5\d\d)\d{12})$")
+ISSUER_DIGITS = 4
+# country codes of one and two digits; all others have three
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 FIRST_DAY, SPAN = "1800-01-01", (189, 773)
 
 
@@ -107,13 +116,42 @@ def check_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weigh), F.lit(0), lambda total, x: total + x) % 10
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
+def _laid_out(digits: Column, like: Column) -> Column:
+    """The digits with the punctuation of `like`, which has as many."""
+
+    def place(done: Column, char: Column) -> Column:
+        is_digit = char.between("0", "9")
+        return F.struct(F.concat(done["text"], F.when(is_digit, F.substring(done["left"], 1, 1)).otherwise(char)).alias("text"),
+                        F.when(is_digit, F.substring(done["left"], 2, 99)).otherwise(done["left"]).alias("left"))
+
+    start = F.struct(F.lit("").alias("text"), digits.alias("left"))
+    return F.aggregate(F.split(like, ""), start, place, lambda done: done["text"])
+
+
+def is_card(value: Column) -> Column:
+    """Whether the digits of a text are a card number."""
+    return _bound(_digits(value), lambda digits: digits.rlike(ISSUED) & (check_sum(digits) == 0))
+
+
 def _card(value: Column, key: str) -> Column:
-    body = permute_text(F.substring(value, F.lit(1), F.length(value) - 1), key)
-    digits = F.regexp_replace(body, r"\D", "")
-    return F.when(
-        check_sum(F.regexp_replace(value, r"\D", "")) == 0,
-        F.concat(body, ((10 - check_sum(F.concat(digits, F.lit("0")))) % 10).cast("string")),
-    )
+    def other(digits: Column) -> Column:
+        inner = F.substring(digits, F.lit(ISSUER_DIGITS + 1), F.length(digits) - ISSUER_DIGITS - 1)
+        body = F.concat(F.substring(digits, 1, ISSUER_DIGITS), permute_text(inner, key))
+        return _bound(body, lambda b: F.concat(b, ((10 - check_sum(F.concat(b, F.lit("0")))) % 10).cast("string")))
+
+    return F.when(is_card(value), _laid_out(_bound(_digits(value), other), value))
+
+
+def _phone(value: Column, key: str) -> Column:
+    def other(digits: Column) -> Column:
+        kept = F.when(value.startswith("+"), F.regexp_extract(digits, COUNTRY, 0)).otherwise(F.regexp_extract(digits, "^0?", 0))
+        return F.concat(kept, permute_text(F.substring(digits, F.length(kept) + 1, F.length(digits)), key))
+
+    return _laid_out(_bound(_digits(value), other), value)
 
 
 def _changed(old: Column, new: Column) -> Column:
@@ -135,7 +173,7 @@ def _cards(numbers: Column, key: str) -> Column:
 
     # a card can begin at every group of digits, so the candidates overlap
     written = F.regexp_extract_all(numbers, F.lit(f"(?=({WRITTEN_CARD}))"), F.lit(1))
-    valid = F.filter(F.array_distinct(written), lambda card: check_sum(F.regexp_replace(card, r"\D", "")) == 0)
+    valid = F.filter(F.array_distinct(written), is_card)
     known = F.concat(F.lit(r"(?<!\d)(?:(?!)"), F.array_join(F.transform(valid, lambda card: F.concat(F.lit("|"), card)), ""), F.lit(r")(?!\d)"))
     # what is left may be a card in other groups
     return _bound(known, lambda pattern: replaced(numbers, pattern, lambda plain: replaced(plain, F.lit(CARD), lambda x: _changed(x, F.lit(None).cast("string")))))
@@ -182,11 +220,12 @@ def pseudonym(value: Column, key: str) -> Column:
     single = (
         F.when(value.rlike(r"^(?:[^@\"']+)@"), F.concat(permute_text(name, key), F.substring(value, F.length(name) + 1, F.length(value))))
         .when(value.rlike(r"[\"']$"), after(r"^[^\"']*[\"']", '"'))
-        .when(value.startswith("+"), after(r"^\+\d{1,3}(?=\D)|^\+\d"))
+        .when(value.rlike(f"^(?:{PHONE}|{NATIONAL_PHONE})$"), _phone(value, key))
         .when(value.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), _address(value, key))
         .when(value.rlike(f"^{DAY}$"), _day(value, key))
     )
-    return F.when(value.rlike(r"^\d[\d -]{12,}$"), _cards(value, key)).otherwise(_changed(value, single))
+    numbers = value.rlike(r"^\d[\d -]{12,}$") & ~value.rlike(f"^{NATIONAL_PHONE}$")
+    return F.when(numbers, _cards(value, key)).otherwise(_changed(value, single))
 
 
 def pseudonymise(docs: DataFrame, text: Column, key: str) -> DataFrame:

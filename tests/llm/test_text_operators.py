@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
+import string
 
 import numpy as np
 import pytest
@@ -15,7 +17,7 @@ from cellarlens.llm import bpe, jobs
 from cellarlens.llm.boosting import fit_trees
 from cellarlens.llm.language_id import codewords, fit_languages, identify_languages
 from cellarlens.llm.license_scan import scan_licenses
-from cellarlens.llm.pseudonyms import pseudonymise
+from cellarlens.llm.pseudonyms import permute_text, pseudonymise
 from cellarlens.llm.quality import fit_quality, judge_quality, measure
 from cellarlens.llm.url_filter import judge_urls
 from cellarlens.session import load_table
@@ -201,3 +203,46 @@ def test_the_date_of_a_timestamp_is_replaced(spark):
     found = by_id(pseudonymise(table(spark, enumerate(texts)), F.col("text"), "key"))
     assert found[1].safe_text == found[0].safe_text + "T00:00:00Z" and found[0].safe_text != texts[0]
     assert found[2].safe_text == texts[2]
+
+
+def test_one_number_has_one_pseudonym_in_every_spelling(spark):
+    # all cards, telephone numbers and mail addresses here are made up for the test
+    spellings = [["4111 1111 1111 1111", "4111111111111111", "4111-1111-1111-1111"], ["+44 171 555 2028", "+441715552028", "+44 (171) 555-2028"],
+                 ["0171 555 2028", "0171-555-2028", "0171 5552028"], ["(555) 123-4567", "(555) 123 4567", "(555)1234567"]]
+    found = by_id(pseudonymise(table(spark, [(10 * k + j, t) for k, row in enumerate(spellings) for j, t in enumerate(row)]), F.col("text"), "key"))
+    for k, row in enumerate(spellings):
+        safe = [found[10 * k + j].safe_text for j in range(3)]
+        assert [re.sub(r"\d", "0", s) for s in safe] == [re.sub(r"\d", "0", t) for t in row]
+        digits = {re.sub(r"\D", "", s) for s in safe}
+        assert len(digits) == 1 and digits != {re.sub(r"\D", "", row[0])}
+
+
+def test_years_stay_and_names_with_accents_go(spark):
+    # the mail addresses are made up for the test
+    years = " ".join(map(str, range(1980, 2025)))
+    found = by_id(pseudonymise(table(spark, [(1, years), (2, "josé@example.com"), (3, "x" * 99 + "@example.com")]), F.col("text"), "key"))
+    assert found[1].safe_text == years and found[1].n_replaced == 0
+    assert found[2].n_replaced == found[3].n_replaced == 1
+    assert "jos" not in found[2].safe_text and "xxx" not in found[3].safe_text
+
+
+def test_text_permutation_equals_a_plain_version(spark):
+    def shifted(half, other, step):
+        noise = hashlib.sha512(f"key|{step}|{other}".encode()).hexdigest()
+        moved = []
+        for k, char in enumerate(half):
+            by = int(noise[k % 30 * 4 : k % 30 * 4 + 4], 16) + k // 30
+            kind = next((a for a in (string.digits, string.ascii_lowercase, string.ascii_uppercase) if char in a), None)
+            moved.append(kind[(kind.index(char) + by) % len(kind)] if kind else char)
+        return "".join(moved)
+
+    def permuted(text):
+        left, right = text[: len(text) // 2], text[len(text) // 2 :]
+        for step in range(1, 5):
+            left = shifted(left, right, 2 * step)
+            right = shifted(right, left, 2 * step + 1)
+        return left + right
+
+    texts = ["7", "12", "00000000000", "Ann-Marie.7", "aZ09" * 40]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", permute_text(F.col("t"), "key").alias("p")).collect()
+    assert {r.t: r.p for r in rows} == {t: permuted(t) for t in texts}
