@@ -19,7 +19,7 @@ from cellarlens.plans.purchases import merged_purchases
 from cellarlens.schemas import ORDER_DETAILS_PATH, ORDER_HISTORY_PATH, ORDER_RECORD_SCHEMA
 from cellarlens.session import checkpointed, load_table, new_output_dir
 from cellarlens.sources import page_tables
-from cellarlens.sources.sinks import read_table, write_table
+from cellarlens.sources.sinks import read_latest, read_table, write_run, write_table
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,12 +101,15 @@ def order_records(spark: SparkSession, base_dir: str, page_table: str | None = N
     return P.order_records(_parsed(spark, base_dir, page_table))
 
 
-def write_order_records(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
-    """Write the order records as JSON lines with null fields kept, and read them back."""
+def write_order_records(spark: SparkSession, base_dir: str, page_table: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the order records as JSON lines with null fields kept, and read them back.
+
+    Each run in `out_dir` replaces the one before for `sinks.read_latest`.
+    """
     records = P.order_records(_parsed(spark, base_dir, page_table))
-    path = new_output_dir(spark, "order_records")
-    write_table(records, path, fmt="json", ignoreNullFields="false")
-    return read_table(spark, path, ORDER_RECORD_SCHEMA, fmt="json")
+    out_dir = out_dir or new_output_dir(spark, "order_records")
+    write_run(records, out_dir, fmt="json", ignoreNullFields="false")
+    return read_latest(spark, out_dir, ORDER_RECORD_SCHEMA, fmt="json")
 
 
 def follow_links(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,14 +177,17 @@ def match_latest_document(spark: SparkSession, base_dir: str, page_table: str |
     return D.match_latest_document(_document_links(spark, base_dir, page_table), D.list_documents(_files(spark, base_dir)))
 
 
-def archive_documents(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
-    """Write every matched document's bytes under its archive name, partitioned by kind; read back."""
+def archive_documents(spark: SparkSession, base_dir: str, page_table: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write every matched document's bytes under its archive name, partitioned by kind; read back.
+
+    Each run in `out_dir` replaces the one before for `sinks.read_latest`.
+    """
     files = _files(spark, base_dir)
     matches = checkpointed(D.match_latest_document(_document_links(spark, base_dir, page_table), D.list_documents(files)))
     rows = D.archive_rows(matches, files)
-    path = new_output_dir(spark, "archive_documents")
-    write_table(rows, path, partition_by=["kind"])
-    return read_table(spark, path, rows.schema)
+    out_dir = out_dir or new_output_dir(spark, "archive_documents")
+    write_run(rows, out_dir, partition_by=["kind"])
+    return read_latest(spark, out_dir, rows.schema)
 
 
 def orphan_documents(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ export, deduplicated and cleaned.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,10 @@ from cellarlens.operators import analytics, dashboard, members, merge
 from cellarlens.operators.cleaning import clean_lines, quarantine_reasons
 from cellarlens.operators.quality import export_quality
 from cellarlens.session import load_table, new_output_dir
-from cellarlens.sources import purchase_table
+from cellarlens.sources import landed_lines, purchase_table
 from cellarlens.sources.exports import list_export_files, read_purchase_csv
 from cellarlens.sources.exports import read_purchase_exports as read_export_lines
-from cellarlens.sources.sinks import read_table, write_table
+from cellarlens.sources.sinks import read_latest, read_table, write_run, write_table
 
 
 def merged_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -34,13 +36,16 @@ def read_purchase_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_export_lines(load_table(spark, base_dir, "purchase_lines"))
 
 
-def clean_purchase_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Clean every landed data line, write the table partitioned by year, and read it back."""
+def clean_purchase_exports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean every landed data line, write the table partitioned by year, and read it back.
+
+    Each run in `out_dir` replaces the one before for `sinks.read_latest`.
+    """
     lines = read_export_lines(load_table(spark, base_dir, "purchase_lines"))
     cleaned = clean_lines(lines, load_table(spark, base_dir, "category_codes"))
-    path = new_output_dir(spark, "clean_purchase_exports")
-    write_table(cleaned, path, partition_by=["purchase_year"])
-    return read_table(spark, path, cleaned.schema)
+    out_dir = out_dir or new_output_dir(spark, "clean_purchase_exports")
+    write_run(cleaned, out_dir, partition_by=["purchase_year"])
+    return read_latest(spark, out_dir, cleaned.schema)
 
 
 def current_purchases(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
@@ -50,23 +55,28 @@ def current_purchases(spark: SparkSession, base_dir: str, table_dir: str | None
     table is made.
     """
     table_dir = table_dir or new_output_dir(spark, "current_purchases")
-    purchase_table.load_exports(
-        spark, table_dir, load_table(spark, base_dir, "purchase_lines"), load_table(spark, base_dir, "exports"),
-        load_table(spark, base_dir, "category_codes"))
+    exports = load_table(spark, base_dir, "exports")
+    newest = merge.newest_exports(exports).withColumn("load_id", F.lit(uuid.uuid4().hex))
+    landed_lines.land_exports(spark, f"{table_dir}/landing", load_table(spark, base_dir, "purchase_lines"), newest)
+    purchase_table.load_exports(spark, table_dir, f"{table_dir}/landing", exports, load_table(spark, base_dir, "category_codes"))
     return purchase_table.read_purchases(spark, table_dir)
 
 
 def backfill_purchase_table(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Load the backlog of exports into a stored purchase table, one landing year at a time.
 
-    Returns what each load changed for each member with an export in it.
+    The lines are first landed by year in one pass, so each load reads its own year only. Returns
+    what each load changed for each member with an export in it.
     """
     table_dir = table_dir or new_output_dir(spark, "backfill_purchase_table")
-    lines, exports = load_table(spark, base_dir, "purchase_lines"), load_table(spark, base_dir, "exports")
+    exports = load_table(spark, base_dir, "exports").withColumn("load_year", F.year("landed_at"))
     categories = load_table(spark, base_dir, "category_codes")
-    landed = F.year("landed_at")
-    years = sorted(r[0] for r in exports.select(landed).distinct().collect())  # one row per calendar year
-    loads = {purchase_table.load_exports(spark, table_dir, lines, exports.where(landed == year), categories): year
+    # an export that lands with a newer one of its member is never current
+    newest = exports.groupBy("member_id", "load_year").agg(F.max(F.struct("downloaded_at", "export_id"))["export_id"].alias("export_id"))
+    landed_lines.land_exports(spark, f"{table_dir}/landing", load_table(spark, base_dir, "purchase_lines"),
+                              newest.select("export_id", F.col("load_year").alias("load_id")))
+    years = sorted(r[0] for r in exports.select("load_year").distinct().collect())  # one row per calendar year
+    loads = {purchase_table.load_exports(spark, table_dir, f"{table_dir}/landing", exports.where(F.col("load_year") == year), categories): year
              for year in years}
     changes = purchase_table.read_changes(spark, table_dir)
     load_years = spark.createDataFrame(list(loads.items()), "load_id string, load_year int")

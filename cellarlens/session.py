@@ -18,8 +18,6 @@ RECOMMENDED_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
-_RUN_DIRS: set[str] = set()
-
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
     """Start or reuse a session with the settings the jobs expect."""
@@ -67,11 +65,4 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of `job`, unique to that run, under the shared folder."""
-    path = f"{shared_dir(spark)}/cellarlens/{job}/run-{uuid.uuid4().hex}"
-    _RUN_DIRS.add(path)
-    return path
-
-
-def made_in_this_run(path: str) -> bool:
-    """True when `path` lies in a folder that `new_output_dir` handed out in this process."""
-    return any(path == root or path.startswith(root + "/") for root in _RUN_DIRS)
+    return f"{shared_dir(spark)}/cellarlens/{job}/run-{uuid.uuid4().hex}"

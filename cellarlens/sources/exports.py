@@ -41,14 +41,14 @@ def is_header(df: DataFrame) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def data_lines(lines: DataFrame) -> DataFrame:
-    """Landed lines minus banner and header lines, with missing-value tokens as NULL.
+def data_lines(lines: DataFrame, *more: Column) -> DataFrame:
+    """Landed lines minus banner and header lines, with missing-value tokens as NULL, and `more` columns.
 
     Lines are recognised by content, not position, so any split of a file works.
     The five text fields are otherwise unchanged.
     """
     kept = lines.where(~is_banner(lines) & ~is_header(lines))
-    return kept.select("export_id", "line_no", *[null_token(F.col(f)).alias(f) for f in EXPORT_FIELDS])
+    return kept.select("export_id", "line_no", *[null_token(F.col(f)).alias(f) for f in EXPORT_FIELDS], *more)
 
 
 def read_purchase_exports(lines: DataFrame) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from cellarlens.operators import dashboard, documents, merge
+from pathlib import Path
+
+import pytest
+
+from cellarlens.operators import dashboard, merge
 from cellarlens.operators.cleaning import clean_lines
 from cellarlens.plans import pages as page_jobs
-from cellarlens.session import load_table, new_output_dir
+from cellarlens.session import load_table
 from cellarlens.sources.exports import read_purchase_exports
-from cellarlens.sources.sinks import read_table, write_table
+from cellarlens.sources.sinks import read_latest, write_run
 from tests.oracle import data_dir
 
 
@@ -23,14 +27,21 @@ def test_order_records_round_trip(spark):
     assert written.where("size(receipts) = 0").count() == original.where("size(receipts) = 0").count()
 
 
-def test_rerun_replaces_output(spark):
-    base = data_dir("odd")
-    rows = documents.archive_rows(page_jobs.match_latest_document(spark, base), load_table(spark, base, "landed_files"))
-    path = new_output_dir(spark, "archive_test")
-    write_table(rows, path, partition_by=["kind"])
-    write_table(rows, path, partition_by=["kind"])
-    back = read_table(spark, path, rows.schema)
-    assert sorted(back.collect()) == sorted(rows.collect())
+def test_a_rerun_replaces_whole_and_half_written_output(spark, tmp_path):
+    base, out = data_dir("odd"), str(tmp_path)
+    (tmp_path / "notes.txt").write_text("not ours")
+    first = page_jobs.archive_documents(spark, base, out_dir=out)
+    want = sorted(first.collect())
+    # a run that was stopped: a later process finds its files, but no marker
+    stopped = write_run(first.limit(1), out)
+    (Path(stopped) / "_SUCCESS").unlink()
+    assert sorted(read_latest(spark, out, first.schema).collect()) == want
+    write_run(first.where("kind = 'notes'"), out)
+    assert read_latest(spark, out, first.schema).where("kind != 'notes'").isEmpty()
+    assert sorted(page_jobs.archive_documents(spark, base, out_dir=out).collect()) == want
+    assert (tmp_path / "notes.txt").read_text() == "not ours"
+    with pytest.raises(FileNotFoundError):
+        read_latest(spark, f"{out}/nothing", first.schema)
 
 
 def test_cleaning_has_no_shuffle_or_python(spark):
