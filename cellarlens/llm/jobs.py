@@ -82,7 +82,8 @@ def judge(docs: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
 def judge_document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text statistics and whether it is good enough to keep."""
     docs = load_table(spark, base_dir, "documents").select("doc_id", "text")
-    return judge(docs, spark, base_dir).select("row.doc_id", "*").drop("row")
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"]
+    return judge(docs, spark, base_dir).select("row.doc_id", *columns)
 
 
 def scan_document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
