@@ -18,7 +18,7 @@ from cellarlens.operators import pages as P
 from cellarlens.plans.purchases import merged_purchases
 from cellarlens.schemas import ORDER_DETAILS_PATH, ORDER_HISTORY_PATH, ORDER_RECORD_SCHEMA
 from cellarlens.session import checkpointed, load_table, new_output_dir
-from cellarlens.sources import page_tables
+from cellarlens.sources import archive, page_tables
 from cellarlens.sources.sinks import read_latest, read_table, write_run, write_table
 
 
@@ -190,6 +190,24 @@ def archive_documents(spark: SparkSession, base_dir: str, page_table: str | None
     return read_latest(spark, out_dir, rows.schema)
 
 
+def archive_sync(spark: SparkSession, base_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Bring the document archive up to date with pages and files, one year of arrivals at a time.
+
+    Returns the log of copied documents. Parsed pages and archive stay in `archive_dir`; without it
+    new ones are made.
+    """
+    archive_dir = archive_dir or new_output_dir(spark, "archive_sync")
+    pages, files = _pages(spark, base_dir), _files(spark, base_dir)
+    fetched, landed = F.year("fetched_at"), F.year("modification_time")
+    years = pages.select(fetched).union(files.select(landed)).distinct().collect()  # one row per calendar year
+    for year in sorted(row[0] for row in years):
+        page_tables.load_pages(spark, f"{archive_dir}/pages", pages.where(fetched == year))
+        arrived = files.where(landed <= year)
+        links = P.document_links(page_tables.read_parsed(spark, f"{archive_dir}/pages").where(fetched <= year))
+        archive.sync_archive(spark, archive_dir, D.match_latest_document(links, D.list_documents(arrived)), arrived, year)
+    return archive.read_log(spark, archive_dir).select(archive.LOG_COLUMNS)
+
+
 def orphan_documents(spark: SparkSession, base_dir: str, page_table: str | None = None) -> DataFrame:
     return D.orphan_documents(_document_links(spark, base_dir, page_table), D.list_documents(_files(spark, base_dir)))
 

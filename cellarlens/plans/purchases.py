@@ -16,6 +16,7 @@ from cellarlens.operators import analytics, dashboard, members, merge
 from cellarlens.operators.cleaning import clean_lines, quarantine_reasons
 from cellarlens.operators.quality import export_quality
 from cellarlens.session import load_table, new_output_dir
+from cellarlens.sources import dashboard_cube as cube
 from cellarlens.sources import landed_lines, purchase_table
 from cellarlens.sources.exports import list_export_files, read_purchase_csv
 from cellarlens.sources.exports import read_purchase_exports as read_export_lines
@@ -277,3 +278,15 @@ def price_index(spark: SparkSession, base_dir: str) -> DataFrame:
 def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of products that at least 2% of the buying members have both bought."""
     return analytics.products_bought_together(merged_purchases(spark, base_dir))
+
+
+def dashboard_cube(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Stored dashboard totals for every filter choice and year, brought up to date with all exports.
+
+    The purchase table and the totals stay in `table_dir`; without it new ones are made. Filter
+    states are answered from the result by `dashboard.refresh_from_totals`.
+    """
+    table_dir = table_dir or new_output_dir(spark, "dashboard_cube")
+    current_purchases(spark, base_dir, table_dir)
+    cube.update_cube(spark, f"{table_dir}/cube", table_dir)
+    return cube.read_cube(spark, f"{table_dir}/cube")

@@ -452,3 +452,13 @@ SELECT member_id, top_type, top_purchases, purchases, top_purchases / purchases
     row_number() OVER (PARTITION BY member_id ORDER BY count(*) DESC, wine_type) AS rk
   FROM cp GROUP BY member_id, wine_type) WHERE rk = 1
 """)
+
+DASHBOARD_CUBE_SQL = over_current("""
+SELECT t.v AS wine_type, b.v AS price_band, purchase_year, p.panel, p.key, count(*) AS purchases, count(purchase_price) AS priced,
+  CAST(coalesce(sum(purchase_price), 0) AS DECIMAL(28,2)) AS spent
+FROM cp, LATERAL (SELECT unnest([wine_type, 'All']) AS v) t, LATERAL (SELECT unnest([price_category, 'All']) AS v) b,
+  LATERAL (VALUES ('date', strftime(purchase_date, '%Y-%m-%d')), ('wine_type', cp.wine_type), ('region', region_code),
+                  ('vintage', CAST(vintage AS VARCHAR)), ('price', CAST(CAST(purchase_price AS DECIMAL(18,2)) AS VARCHAR))) p(panel, key)
+WHERE purchase_year IS NOT NULL AND p.key IS NOT NULL AND b.v IS NOT NULL
+GROUP BY ALL
+""")

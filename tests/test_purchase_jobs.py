@@ -14,7 +14,7 @@ PURCHASE_JOBS = [
     "spend_rollup", "vintage_age_profile", "price_age_trend", "purchase_report", "member_spend_summary",
     "member_monthly_spend", "member_top_regions", "band_mix_by_member", "cumulative_spend", "repeat_products",
     "drink_window_status", "product_price_history", "dashboard_refresh", "purchase_details", "detail_page",
-    "dashboard_startup", "quarantine_purchase_lines", "export_quality_report", "purchases_as_of",
+    "dashboard_cube", "dashboard_startup", "quarantine_purchase_lines", "export_quality_report", "purchases_as_of",
     "member_export_history", "export_changes", "spend_by_region_year", "member_type_loyalty",
 ]
 
