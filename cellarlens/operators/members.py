@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarlens.operators.analytics import MONEY, PRICE, spent
-from cellarlens.schemas import BAND_LABELS
+from cellarlens.operators.cleaning import clean_lines
+from cellarlens.operators.merge import lines_of, newest_exports
+from cellarlens.schemas import BAND_LABELS, EXPORT_FIELDS
 
 
 def member_spend_summary(purchases: DataFrame) -> DataFrame:
@@ -177,3 +179,41 @@ def member_type_loyalty(purchases: DataFrame) -> DataFrame:
     top = ranked.where(F.col("_rank") == 1)
     return top.select("member_id", F.col("wine_type").alias("top_type"), F.col("_n").cast("bigint").alias("top_purchases"),
                       F.col("_total").cast("bigint").alias("purchases"), (F.col("_n") / F.col("_total")).alias("share"))
+
+
+def purchase_quantities(lines: DataFrame, exports: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current purchases with the bottles of each, and what the member spent on that day.
+
+    An export repeats a line for every bottle. Equal lines on consecutive line numbers are one
+    purchase: counted among its equals, each line's number less its place is the same along a run.
+    Runs are folded before the cleaning, which then sees one row for each purchase.
+    """
+    equal = Window.partitionBy("member_id", "export_id", *EXPORT_FIELDS).orderBy("line_no")
+    numbered = lines_of(lines, newest_exports(exports)).withColumn("_run", F.col("line_no") - F.row_number().over(equal))
+    runs = numbered.groupBy("member_id", "export_id", *EXPORT_FIELDS, "_run").agg(
+        F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("bottles")).drop("_run")
+    priced = clean_lines(runs, categories).withColumn("line_total", (F.col("bottles") * F.col("purchase_price")).cast("decimal(28,2)"))
+    days = priced.where(F.col("purchase_date").isNotNull()).groupBy("member_id", "purchase_date").agg(
+        F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(28,2)").alias("day_total"))
+    return priced.join(days, ["member_id", "purchase_date"], "left").select(
+        "export_id", "first_line_no", "member_id", "product_name", "product_code", "purchase_date", "purchase_price",
+        "bottles", "line_total", "day_total")
+
+
+def member_retention(purchases: DataFrame, exports: DataFrame) -> DataFrame:
+    """How many members still buy in the years after their first purchase, per starting year.
+
+    A year counts for a member only if the newest export was downloaded after its end, since an
+    export tells nothing about later purchases.
+    """
+    yearly = purchases.where(F.col("purchase_year").isNotNull()).groupBy("member_id", "purchase_year").agg(F.sum("purchase_price").alias("_spent"))
+    covered = exports.groupBy("member_id").agg((F.year(F.max("downloaded_at")) - 1).alias("_last"))
+    starts = yearly.groupBy("member_id").agg(F.min("purchase_year").alias("cohort_year")).join(covered, "member_id")
+    observed = starts.where(F.col("cohort_year") <= F.col("_last")).select(
+        "member_id", "cohort_year", F.explode(F.sequence("cohort_year", "_last")).alias("purchase_year"))
+    active = yearly.withColumn("_active", F.lit(1))
+    counted = observed.join(active, ["member_id", "purchase_year"], "left").groupBy(
+        "cohort_year", (F.col("purchase_year") - F.col("cohort_year")).alias("years_since")).agg(
+        F.count(F.lit(1)).alias("observed"), F.count("_active").alias("active"),
+        F.coalesce(F.sum("_spent"), F.lit(0)).cast("decimal(28,2)").alias("spent"))
+    return counted.select("cohort_year", "years_since", "observed", "active", (F.col("active") / F.col("observed")).alias("retention"), "spent")

@@ -290,3 +290,14 @@ def dashboard_cube(spark: SparkSession, base_dir: str, table_dir: str | None = N
     current_purchases(spark, base_dir, table_dir)
     cube.update_cube(spark, f"{table_dir}/cube", table_dir)
     return cube.read_cube(spark, f"{table_dir}/cube")
+
+
+def purchase_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bottles per purchase and spend per shopping day, recovered from repeated lines."""
+    return members.purchase_quantities(
+        load_table(spark, base_dir, "purchase_lines"), load_table(spark, base_dir, "exports"), load_table(spark, base_dir, "category_codes"))
+
+
+def member_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Members who keep buying, by starting year and years since."""
+    return members.member_retention(merged_purchases(spark, base_dir), load_table(spark, base_dir, "exports"))

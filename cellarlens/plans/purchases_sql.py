@@ -462,3 +462,32 @@ FROM cp, LATERAL (SELECT unnest([wine_type, 'All']) AS v) t, LATERAL (SELECT unn
 WHERE purchase_year IS NOT NULL AND p.key IS NOT NULL AND b.v IS NOT NULL
 GROUP BY ALL
 """)
+
+PURCHASE_QUANTITIES_SQL = f"""
+WITH lines AS (
+  SELECT n.member_id, d.* FROM ({DATA_LINES_SQL}) d JOIN ({NEWEST_EXPORTS_SQL}) n USING (export_id)
+  WHERE d.product_name IS NOT NULL AND d.product_name <> ''),
+marked AS (
+  SELECT a.*, b.line_no IS NULL AS starts FROM lines a LEFT JOIN lines b ON a.export_id = b.export_id AND a.line_no = b.line_no + 1
+    AND {" AND ".join(f"a.{c} IS NOT DISTINCT FROM b.{c}" for c in _FIELDS)}),
+runs AS (SELECT *, sum(CAST(starts AS INT)) OVER (PARTITION BY export_id ORDER BY line_no) AS run FROM marked),
+bought AS (
+  SELECT member_id, export_id, min(line_no) AS first_line_no, any_value(product_name) AS product_name, any_value(product_code) AS product_code,
+    any_value({_date("purchase_date")}) AS purchase_date, any_value({_price("purchase_price")}) AS purchase_price, count(*) AS bottles
+  FROM runs GROUP BY member_id, export_id, run)
+SELECT *, bottles * purchase_price AS line_total,
+  CASE WHEN purchase_date IS NOT NULL THEN coalesce(sum(bottles * purchase_price) OVER (PARTITION BY member_id, purchase_date), 0) END AS day_total
+FROM bought
+"""
+
+MEMBER_RETENTION_SQL = over_current("""
+, firsts AS (SELECT member_id, min(purchase_year) AS cohort_year FROM cp WHERE purchase_year IS NOT NULL GROUP BY 1),
+ends AS (SELECT member_id, max(downloaded_at) AS downloaded_at FROM exports GROUP BY 1),
+years AS (SELECT unnest(range(1900, 2101)) AS y),
+seen AS (SELECT member_id, cohort_year, y FROM firsts JOIN ends USING (member_id) JOIN years
+           ON y >= cohort_year AND downloaded_at >= make_date(CAST(y + 1 AS INT), 1, 1)),
+paid AS (SELECT member_id, purchase_year AS y, coalesce(sum(purchase_price), 0) AS spent FROM cp GROUP BY 1, 2)
+SELECT cohort_year, y - cohort_year AS years_since, count(*) AS observed, count(spent) AS active,
+  count(spent) / count(*) AS retention, coalesce(sum(spent), 0) AS spent
+FROM seen LEFT JOIN paid USING (member_id, y) GROUP BY ALL
+""")
