@@ -18,6 +18,7 @@ from cellarlens.operators.quality import export_quality
 from cellarlens.session import load_table, new_output_dir
 from cellarlens.sources import dashboard_cube as cube
 from cellarlens.sources import landed_lines, purchase_table
+from cellarlens.sources.detail_table import read_detail_page, store_details
 from cellarlens.sources.exports import list_export_files, read_purchase_csv
 from cellarlens.sources.exports import read_purchase_exports as read_export_lines
 from cellarlens.sources.sinks import read_latest, read_table, write_run, write_table
@@ -244,10 +245,18 @@ def purchase_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.purchase_details(merged_purchases(spark, base_dir), load_table(spark, base_dir, "filter_requests"))
 
 
-def detail_page(spark: SparkSession, base_dir: str, page: int = 0, size: int = 10) -> DataFrame:
+def detail_page(spark: SparkSession, base_dir: str, page: int = 0, size: int = 10, detail_table: str | None = None) -> DataFrame:
+    """One page of the detail table, from the stored one in `detail_table` if it is given."""
+    if detail_table is not None:
+        return read_detail_page(spark, detail_table, page, size)
     return dashboard.detail_page(merged_purchases(spark, base_dir), page, size)
 
 
+def store_detail_table(spark: SparkSession, base_dir: str, detail_table: str) -> None:
+    """Store the current purchases in the order of the detail table, for `detail_page`."""
+    store_details(spark, detail_table, current_purchases(spark, base_dir))
+
+
 def dashboard_startup(spark: SparkSession, base_dir: str) -> DataFrame:
     return dashboard.dashboard_startup(merged_purchases(spark, base_dir))
 
