@@ -12,12 +12,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarlens.operators import analytics, dashboard, members, merge
+from cellarlens.operators import analytics, dashboard, members, merge, recommend, wines
 from cellarlens.operators.cleaning import clean_lines, quarantine_reasons
 from cellarlens.operators.quality import export_quality
 from cellarlens.session import load_table, new_output_dir
 from cellarlens.sources import dashboard_cube as cube
-from cellarlens.sources import landed_lines, purchase_table
+from cellarlens.sources import landed_lines, line_versions, purchase_table
 from cellarlens.sources.detail_table import read_detail_page, store_details
 from cellarlens.sources.exports import list_export_files, read_purchase_csv
 from cellarlens.sources.exports import read_purchase_exports as read_export_lines
@@ -310,3 +310,28 @@ def purchase_quantities(spark: SparkSession, base_dir: str) -> DataFrame:
 def member_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Members who keep buying, by starting year and years since."""
     return members.member_retention(merged_purchases(spark, base_dir), load_table(spark, base_dir, "exports"))
+
+
+def wine_verticals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The vintages of each wine, whatever their codes and spellings, with price changes between them."""
+    return wines.wine_verticals(merged_purchases(spark, base_dir))
+
+
+def purchase_line_versions(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """The compact history of all exports in `table_dir`, brought up to date; without it a new one is made."""
+    table_dir = table_dir or new_output_dir(spark, "purchase_line_versions")
+    line_versions.load_versions(spark, table_dir, load_table(spark, base_dir, "purchase_lines"), load_table(spark, base_dir, "exports"))
+    return line_versions.read_versions(spark, table_dir)
+
+
+def recommend_products(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ten products for every member to buy next, and how well the method did on each member's last day.
+
+    Each run writes its recommendations to `out_dir`, and the share of members with a hit to `hit_share` in it.
+    """
+    out_dir = out_dir or new_output_dir(spark, "recommend_products")
+    found = recommend.recommend_products(merged_purchases(spark, base_dir))
+    write_run(found, out_dir)
+    stored = read_latest(spark, out_dir, found.schema)
+    write_run(recommend.hit_share(stored), f"{out_dir}/hit_share")
+    return stored

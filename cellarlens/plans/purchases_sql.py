@@ -491,3 +491,29 @@ SELECT cohort_year, y - cohort_year AS years_since, count(*) AS observed, count(
   count(spent) / count(*) AS retention, coalesce(sum(spent), 0) AS spent
 FROM seen LEFT JOIN paid USING (member_id, y) GROUP BY ALL
 """)
+
+WINE_VERTICALS_SQL = over_current(r"""
+, named AS (
+  SELECT *, array_to_string(list_sort(list_distinct(list_filter(regexp_extract_all(lower(product_name), '[\p{L}\p{M}\p{Nd}]+'),
+    lambda w: NOT regexp_full_match(w, '[0-9]{4}')))), ' ') AS wine
+  FROM cp WHERE vintage IS NOT NULL AND purchase_price > 0),
+vintages AS (
+  SELECT wine, vintage, count(DISTINCT product_code) AS product_codes, count(*) AS purchases, count(DISTINCT member_id) AS members,
+    CAST(sum(purchase_price) AS DOUBLE) / count(*) AS avg_price
+  FROM named WHERE wine <> '' GROUP BY wine, vintage)
+SELECT *, lag(vintage) OVER w AS previous_vintage, avg_price / lag(avg_price) OVER w - 1 AS price_change
+FROM vintages WINDOW w AS (PARTITION BY wine ORDER BY vintage) QUALIFY count(*) OVER (PARTITION BY wine) > 1
+""")
+
+PURCHASE_LINE_VERSIONS_SQL = f"""
+WITH ordered AS (
+  SELECT member_id, export_id, row_number() OVER (PARTITION BY member_id ORDER BY downloaded_at, export_id) AS place,
+    count(*) OVER (PARTITION BY member_id) AS places FROM exports),
+held AS (
+  SELECT member_id, place, places, {", ".join(_FIELDS)}, count(*) AS copies
+  FROM ({DATA_LINES_SQL}) JOIN ordered USING (export_id) GROUP BY ALL),
+runs AS (SELECT *, place - row_number() OVER (PARTITION BY member_id, {", ".join(_FIELDS)}, copies ORDER BY place) AS run FROM held),
+versions AS (SELECT member_id, {", ".join(_FIELDS)}, copies, run, places, min(place) AS low, max(place) AS high FROM runs GROUP BY ALL)
+SELECT v.*, a.export_id AS first_export_id, b.export_id AS last_export_id, high = v.places AS is_current FROM versions v
+JOIN ordered a ON a.member_id = v.member_id AND a.place = low JOIN ordered b ON b.member_id = v.member_id AND b.place = high
+"""

@@ -16,7 +16,7 @@ PURCHASE_JOBS = [
     "drink_window_status", "product_price_history", "dashboard_refresh", "purchase_details", "detail_page",
     "dashboard_cube", "dashboard_startup", "quarantine_purchase_lines", "export_quality_report", "purchases_as_of",
     "member_export_history", "export_changes", "spend_by_region_year", "member_type_loyalty",
-    "purchase_quantities", "member_retention",
+    "purchase_quantities", "member_retention", "wine_verticals", "purchase_line_versions",
 ]
 
 OTHER_JOBS = [
