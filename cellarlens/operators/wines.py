@@ -25,7 +25,9 @@ def wine_verticals(purchases: DataFrame) -> DataFrame:
     """
     priced = purchases.where(F.col("vintage").isNotNull() & (F.col(PRICE) > 0))
     spelt = priced.groupBy("product_name", "vintage", "product_code", "member_id").agg(F.count(F.lit(1)).alias("_n"), F.sum(PRICE).alias("_paid"))
-    named = spelt.withColumn("wine", wine_name(F.col("product_name"))).where("wine != ''")
+    # a filter on the name would be moved ahead of it and work it out twice
+    wine = F.filter(F.array(wine_name(F.col("product_name"))), lambda name: name != "")
+    named = spelt.select("*", F.explode(wine).alias("wine"))
     vintages = named.groupBy("wine", "vintage").agg(
         F.countDistinct("product_code").alias("product_codes"), F.sum("_n").alias("purchases"),
         F.countDistinct("member_id").alias("members"), (F.sum("_paid").cast("double") / F.sum("_n")).alias("avg_price"))
