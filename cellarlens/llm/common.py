@@ -80,6 +80,16 @@ def text_function(prepare: Callable[[], Callable[[bytes | None], object]], retur
     return lambda text: udf(text.cast("binary"))
 
 
+def hashes_low(key: Column, share: Column) -> Column:
+    """Whether the key's hash is among the lowest `share` (0 to 1) of all hashes."""
+    return (F.xxhash64(key).cast("double") + 2.0**63) <= share * 2.0**64
+
+
 def sample_rows(rows: DataFrame, key: Column, n: int) -> DataFrame:
-    """The `n` rows whose keys hash lowest: a sample that is the same in every run."""
-    return rows.orderBy(F.xxhash64(key), key).limit(n)
+    """At most `n` rows, those whose keys hash lowest: a sample that is the same in every run.
+
+    Twice as many as needed are let through by their hash first, so that few rows reach the last
+    task. Where keys repeat a lot, the sample may have fewer rows than `n`.
+    """
+    likely = rows.where(hashes_low(key, F.lit(2 * n / max(rows.count(), 1))))
+    return likely.orderBy(F.xxhash64(key), key).limit(n)

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarlens.llm.common import packed, ship_by_value, text_function
+from cellarlens.llm.common import hashes_low, packed, ship_by_value, stored, text_function
 
 ship_by_value(sys.modules[__name__])
 
@@ -75,18 +75,24 @@ class LanguageModel:
         return {"lang": self.languages[order[0]], "score": score, "ambiguous": lead < 0.2}
 
 
-def fit_languages(docs: DataFrame, doc_id: Column, text: Column, lang: Column, per_language: int = 400, rounds: int = 300) -> LanguageModel:
-    """Learn from at most `per_language` whole texts of each language, chosen by their hash.
+def fit_languages(
+    docs: DataFrame, doc_id: Column, text: Column, lang: Column, per_language: int = 400, rounds: int = 300, sample: int = 8_000
+) -> LanguageModel:
+    """Learn from at most `per_language` whole texts of each language, chosen by their hash, and `sample` in all.
 
-    Rows without a text or a language are left out. Only hashed counts reach Spark's
-    driver, of the same size for a text of any length.
+    Rows without a text or a language are left out. Of rows with equal id and language one
+    counts. Only hashed counts reach Spark's driver, 16 KB for a text of any length.
     """
-    names = docs.select(doc_id.alias("id"), lang.alias("lang")).where(text.isNotNull() & lang.isNotNull())
+    texts = docs.select(doc_id.alias("id"), lang.alias("lang"), text.alias("text")).where(text.isNotNull() & lang.isNotNull())
+    sizes = stored(texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    each = max(1, min(per_language, sample // max(sizes.count(), 1)))
+    # a frequent language is thinned out by hash first, so that none fills a task
+    likely = texts.select("id", "lang").join(sizes, "lang").where(hashes_low(F.col("id"), 2 * each / F.col("n")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = names.withColumn("place", place).where(F.col("place") <= per_language).select("id").distinct()
+    chosen = likely.withColumn("place", place).where(F.col("place") <= each).select("id", "lang").distinct().limit(sample)
     counts = text_function(lambda: lambda raw: gram_counts(raw).astype(np.float16).tobytes(), "binary")
-    texts = docs.select(doc_id.alias("id"), lang.alias("lang"), text.alias("text")).where(text.isNotNull() & lang.isNotNull())
-    known = texts.join(chosen, "id").select("id", "lang", counts(F.col("text")).alias("grams")).toPandas().sort_values(["id", "lang"])
+    picked = texts.join(F.broadcast(chosen), ["id", "lang"]).groupBy("id", "lang").agg(F.min("text").alias("text"))  # `sample` rows at most
+    known = picked.select("id", "lang", counts(F.col("text")).alias("grams")).toPandas().sort_values(["id", "lang"])
 
     languages = sorted(set(known["lang"]))
     code = codewords(len(languages))

@@ -79,6 +79,16 @@ def _places(words: bytes, phrase: bytes) -> Iterator[int]:
         at = words.find(phrase, at + 1)
 
 
+def _blanks_before(words: bytes, places: list[int]) -> list[int]:
+    """The number of blanks before each of the ascending places, each counted on from the last."""
+    counts, done, total = [], 0, 0
+    for at in places:
+        total += words.count(b" ", done, at)
+        done = at
+        counts.append(total)
+    return counts
+
+
 def scanner(phrases: Mapping[str, str], notices: Mapping[str, str]):
     """A function from a text's bytes to its words, phrases and notices."""
     searches = [NoticeSearch(notice, label) for notice, label in notices.items()]
@@ -87,16 +97,16 @@ def scanner(phrases: Mapping[str, str], notices: Mapping[str, str]):
     def scan(raw: bytes | None) -> dict:
         tokens = (raw or b"").translate(_PLAIN).split()
         words = b" " + b" ".join(tokens) + b" "
-        named = [(at, label) for phrase, label in wanted for at in _places(words, phrase)]
-        close = [(start, end, edits, search.label) for search in searches for start, end, edits in search.find(words)]
+        named = sorted((at, label) for phrase, label in wanted for at in _places(words, phrase))
+        close = sorted((start, end, edits, search.label) for search in searches for start, end, edits in search.find(words))
+        firsts = _blanks_before(words, [start + (words[start] == 32) for start, *_ in close])
         # a place's word number is the number of blanks before its first letter, less one
         return {
             "n_words": len(tokens),
-            "phrases": [{"label": label, "word": words.count(b" ", 0, at)} for at, label in sorted(named)],
+            "phrases": [{"label": label, "word": n} for n, (_, label) in zip(_blanks_before(words, [at for at, _ in named]), named)],
             "notices": [
-                {"label": label, "word": words.count(b" ", 0, start + (words[start] == 32)) - 1,
-                 "n_words": len(words[start:end].split()), "edits": edits}
-                for start, end, edits, label in sorted(close)
+                {"label": label, "word": n - 1, "n_words": len(words[start:end].split()), "edits": edits}
+                for n, (start, end, edits, label) in zip(firsts, close)
             ],
         }
 

@@ -85,7 +85,7 @@ def fit_quality(docs: DataFrame, doc_id: Column, text: Column, labels: DataFrame
     Labels that are NULL, or of documents that are not there, are left out.
     """
     chosen = sample_rows(labels.where(F.col("doc_id").isNotNull() & F.col("good").isNotNull()), F.col("doc_id"), sample)
-    labelled = docs.select(doc_id.alias("doc_id"), text.alias("text")).join(chosen, "doc_id")
+    labelled = docs.select(doc_id.alias("doc_id"), text.alias("text")).join(F.broadcast(chosen), "doc_id")  # `sample` ids at most
     known = labelled.select("doc_id", "good", text_statistics(F.col("text"))["features"].alias("features")).toPandas().sort_values("doc_id")
     rows = np.array(known["features"].tolist(), float).reshape(-1, len(FEATURES))
     return fit_trees(rows, known["good"].to_numpy(float), [*FEATURES.values()])
