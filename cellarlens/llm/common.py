@@ -88,8 +88,8 @@ def hashes_low(key: Column, share: Column) -> Column:
 def sample_rows(rows: DataFrame, key: Column, n: int) -> DataFrame:
     """At most `n` rows, those whose keys hash lowest: a sample that is the same in every run.
 
-    Twice as many as needed are let through by their hash first, so that few rows reach the last
+    Over twice as many as needed are let through by their hash first, so that few rows reach the last
     task. Where keys repeat a lot, the sample may have fewer rows than `n`.
     """
-    likely = rows.where(hashes_low(key, F.lit(2 * n / max(rows.count(), 1))))
+    likely = rows.where(hashes_low(key, F.lit((2 * n + 30) / max(rows.count(), 1))))
     return likely.orderBy(F.xxhash64(key), key).limit(n)

@@ -87,7 +87,7 @@ def fit_languages(
     sizes = stored(texts.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
     each = max(1, min(per_language, sample // max(sizes.count(), 1)))
     # a frequent language is thinned out by hash first, so that none fills a task
-    likely = texts.select("id", "lang").join(sizes, "lang").where(hashes_low(F.col("id"), 2 * each / F.col("n")))
+    likely = texts.select("id", "lang").join(sizes, "lang").where(hashes_low(F.col("id"), (2 * each + 30) / F.col("n")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
     chosen = likely.withColumn("place", place).where(F.col("place") <= each).select("id", "lang").distinct().limit(sample)
     counts = text_function(lambda: lambda raw: gram_counts(raw).astype(np.float16).tobytes(), "binary")

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from cellarlens.llm import bpe, jobs
 from cellarlens.llm.boosting import fit_trees
 from cellarlens.llm.language_id import codewords, fit_languages, identify_languages
-from cellarlens.llm.license_scan import scan_licenses
+from cellarlens.llm.license_scan import NOTICES, PHRASES, scan_licenses, scanner
 from cellarlens.llm.pseudonyms import permute_text, pseudonymise
 from cellarlens.llm.quality import fit_quality, judge_quality, measure
 from cellarlens.llm.url_filter import judge_urls
@@ -83,6 +83,22 @@ def test_license_phrases_and_misspelt_notices(spark):
     assert not any(found[i].phrases or found[i].notices for i in (13, 1, 2, 3, 4, 5))
 
 
+def test_word_numbers_of_many_places_equal_a_plain_search():
+    rng = random.Random(3)
+    words = rng.choices(["mit", "license", "cc", "by", "apache", "other"], k=5000)
+    found = scanner(PHRASES, NOTICES)(" ".join(words).encode())["phrases"]
+    plain = [(k, label) for k in range(len(words)) for phrase, label in PHRASES.items() if words[k : k + len(phrase.split())] == phrase.split()]
+    assert [(p["word"], p["label"]) for p in found] == plain and len(plain) > 300
+
+
+def test_the_sample_of_all_languages_is_bounded(spark):
+    # made-up languages, one of them far more frequent than the others
+    rows = [(k, f"text number {k}", f"l{k % 30}" if k % 3 else "l0") for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fit_languages(docs, F.col("doc_id"), F.col("text"), F.col("lang"), rounds=1, sample=60)
+    assert model.languages == sorted({lang for _, _, lang in rows})
+
+
 def test_url_rules_and_learned_verdicts(spark):
     # made-up hosts: those with a hyphen and digits are the ones to block
     known = [(f"https://site{'-win' * (k % 2)}.example.com/{k}", k % 2) for k in range(400)]
