@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from cellarlens.operators import merge
 from cellarlens.plans import purchases as jobs
+from cellarlens.schemas import RAW_LINE_SCHEMA
 from tests.oracle import data_dir
 
 
@@ -13,3 +15,16 @@ def _plan(df) -> str:
 def test_lines_fill_no_memory_before_their_shuffle(spark):
     plan = _plan(jobs.purchase_summary(spark, data_dir("odd")))
     assert "Aggregate(keys=[export_id" not in plan
+
+
+def test_changes_fold_lines_without_removing_copies_first(spark):
+    plan = _plan(jobs.export_changes(spark, data_dir("odd")))
+    assert "Aggregate(keys=[export_id" not in plan
+
+
+def test_runs_of_equal_lines(spark):
+    # made-up lines: number 6 landed twice, 7 is another wine
+    rows = [(1, n, name, "PW1", None, "5.00", None) for n, name in [(5, "Port"), (6, "Port"), (6, "Port"), (7, "Rum"), (8, "Port"), (9, "Port")]]
+    exports = spark.createDataFrame([(1, 10)], "export_id bigint, member_id bigint")
+    runs = merge.line_runs(spark.createDataFrame(rows, RAW_LINE_SCHEMA), exports)
+    assert sorted(tuple(r) for r in runs.select("product_name", "first_line_no", "copies").collect()) == [("Port", 5, 2), ("Port", 8, 2), ("Rum", 7, 1)]
