@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from cellarlens.operators.analytics import MONEY, PRICE, spent
 from cellarlens.operators.cleaning import clean_lines
-from cellarlens.operators.merge import lines_of, newest_exports
-from cellarlens.schemas import BAND_LABELS, EXPORT_FIELDS
+from cellarlens.operators.merge import line_runs, newest_exports
+from cellarlens.schemas import BAND_LABELS
 
 
 def member_spend_summary(purchases: DataFrame) -> DataFrame:
@@ -184,18 +184,13 @@ def member_type_loyalty(purchases: DataFrame) -> DataFrame:
 def purchase_quantities(lines: DataFrame, exports: DataFrame, categories: DataFrame) -> DataFrame:
     """Current purchases with the bottles of each, and what the member spent on that day.
 
-    An export repeats a line for every bottle. Equal lines on consecutive line numbers are one
-    purchase: counted among its equals, each line's number less its place is the same along a run.
-    Runs are folded before the cleaning, which then sees one row for each purchase.
+    An export repeats a line for every bottle, so equal lines on consecutive line numbers are one
+    purchase. They are folded before the cleaning, which then sees one row for each purchase.
     """
-    equal = Window.partitionBy("member_id", "export_id", *EXPORT_FIELDS).orderBy("line_no")
-    numbered = lines_of(lines, newest_exports(exports)).withColumn("_run", F.col("line_no") - F.row_number().over(equal))
-    runs = numbered.groupBy("member_id", "export_id", *EXPORT_FIELDS, "_run").agg(
-        F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("bottles")).drop("_run")
+    runs = line_runs(lines, newest_exports(exports)).withColumnRenamed("copies", "bottles")
     priced = clean_lines(runs, categories).withColumn("line_total", (F.col("bottles") * F.col("purchase_price")).cast("decimal(28,2)"))
-    days = priced.where(F.col("purchase_date").isNotNull()).groupBy("member_id", "purchase_date").agg(
-        F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(28,2)").alias("day_total"))
-    return priced.join(days, ["member_id", "purchase_date"], "left").select(
+    day = F.coalesce(F.sum("line_total").over(Window.partitionBy("member_id", "purchase_date")), F.lit(0)).cast("decimal(28,2)")
+    return priced.withColumn("day_total", F.when(F.col("purchase_date").isNotNull(), day)).select(
         "export_id", "first_line_no", "member_id", "product_name", "product_code", "purchase_date", "purchase_price",
         "bottles", "line_total", "day_total")
 

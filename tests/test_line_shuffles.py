@@ -17,6 +17,11 @@ def test_lines_fill_no_memory_before_their_shuffle(spark):
     assert "Aggregate(keys=[export_id" not in plan
 
 
+def test_quantities_read_lines_once(spark):
+    plan = _plan(jobs.purchase_quantities(spark, data_dir("odd")))
+    assert plan.count("ReadSchema: struct<export_id:bigint,line_no:int") == 1
+
+
 def test_changes_fold_lines_without_removing_copies_first(spark):
     plan = _plan(jobs.export_changes(spark, data_dir("odd")))
     assert "Aggregate(keys=[export_id" not in plan
