@@ -17,7 +17,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellarlens.operators.merge import lines_of
+from cellarlens.operators.merge import line_runs
 from cellarlens.schemas import EXPORT_FIELDS
 from cellarlens.session import checkpointed
 
@@ -59,23 +59,26 @@ def load_versions(spark: SparkSession, table_dir: str, lines: DataFrame, exports
 
     first, last = (F.array_position("ids", F.col(end)).cast("int") for end in ("first_export_id", "last_export_id"))
     kept = read_versions(spark, table_dir).join(members, "member_id").select(
-        *LINE, "copies", F.explode(_between(first, last, F.col("fresh"))).alias("s"))
-    places = members.select("member_id", F.explode("fresh").alias("low"), F.col("ids")[F.col("low") - 1].alias("export_id"))
+        *LINE, "copies", "ids", F.explode(_between(first, last, F.col("fresh"))).alias("s"))
+    places = members.select("member_id", F.size("ids").alias("exports"), F.explode("fresh").alias("low"), F.col("ids")[F.col("low") - 1].alias("export_id"))
     # new exports tend to have ids of their own, so Spark skips most files and row groups of other lines
-    brought = lines_of(lines.where(F.col("export_id").between(low, high)), places)
-    counted = brought.groupBy(*LINE, "low").agg(F.count(F.lit(1)).alias("copies"))
-    stretches = kept.select(*LINE, "copies", "s.low", "s.high").unionByName(counted.withColumn("high", F.col("low")))
+    brought = line_runs(lines.where(F.col("export_id").between(low, high)), places)
+    ids = F.col("ids")
+    stretches = kept.select(*LINE, "copies", "s.low", "s.high", ids[F.col("s.low") - 1].alias("low_id"), ids[F.col("s.high") - 1].alias("high_id"),
+                            F.size(ids).alias("exports")).unionByName(
+        brought.select(*LINE, "copies", "low", F.col("low").alias("high"), F.col("export_id").alias("low_id"), F.col("export_id").alias("high_id"), "exports"))
 
-    # a line has at most one stretch for each export of its member
+    # all steps below go by line, so the lines are shuffled once; a line has few stretches for each export of its member
     before = Window.partitionBy(*LINE).orderBy("low")
+    summed = stretches.withColumns({"copies": F.sum("copies").over(before.rangeBetween(0, 0)), "earlier": F.lag("low").over(before)})
+    counted = summed.where(F.col("earlier").isNull() | (F.col("earlier") < F.col("low")))
     goes_on = (F.lag("high").over(before) == F.col("low") - 1) & (F.lag("copies").over(before) == F.col("copies"))
-    marked = stretches.withColumn("starts", F.when(goes_on, 0).otherwise(1))
+    marked = counted.withColumn("starts", F.when(goes_on, 0).otherwise(1))
     runs = marked.withColumn("run", F.sum("starts").over(before)).groupBy(*LINE, "run").agg(
-        F.min("low").alias("low"), F.max("high").alias("high"), F.min("copies").alias("copies"))
-    ids = F.col("ids")
-    versions = runs.join(members, "member_id").select(
-        *LINE, ids[F.col("low") - 1].alias("first_export_id"), ids[F.col("high") - 1].alias("last_export_id"), "copies",
-        (F.col("high") == F.size(ids)).alias("is_current"))
+        F.min(F.struct("low", "low_id")).alias("first"), F.max(F.struct("high", "high_id", "exports")).alias("last"), F.min("copies").alias("copies"))
+    versions = runs.select(
+        *LINE, F.col("first.low_id").alias("first_export_id"), F.col("last.high_id").alias("last_export_id"), "copies",
+        (F.col("last.high") == F.col("last.exports")).alias("is_current"))
     load_id = f"{time.time_ns():020d}-{uuid.uuid4().hex}"
     versions.write.parquet(f"{table_dir}/rows/load_id={load_id}")
     new.select(F.lit(load_id).alias("load_id"), "member_id", "export_id", "downloaded_at").write.mode("append").parquet(f"{table_dir}/exports")
