@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+
+from pyspark.sql import functions as F
+
 from cellarlens.operators import merge
 from cellarlens.plans import purchases as jobs
 from cellarlens.schemas import RAW_LINE_SCHEMA
+from cellarlens.sources.sinks import write_table
 from tests.oracle import data_dir
 
 
@@ -33,3 +38,9 @@ def test_runs_of_equal_lines(spark):
     exports = spark.createDataFrame([(1, 10)], "export_id bigint, member_id bigint")
     runs = merge.line_runs(spark.createDataFrame(rows, RAW_LINE_SCHEMA), exports)
     assert sorted(tuple(r) for r in runs.select("product_name", "first_line_no", "copies").collect()) == [("Port", 5, 2), ("Port", 8, 2), ("Rum", 7, 1)]
+
+
+def test_gathered_rows_are_written_where_they_are(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 4).withColumn("kind", F.lit("a"))
+    write_table(rows, f"{tmp_path}/out", ["kind"], gathered=True)
+    assert len(glob.glob(f"{tmp_path}/out/kind=a/*.parquet")) == 4
