@@ -44,3 +44,8 @@ def test_gathered_rows_are_written_where_they_are(spark, tmp_path):
     rows = spark.range(0, 40, 1, 4).withColumn("kind", F.lit("a"))
     write_table(rows, f"{tmp_path}/out", ["kind"], gathered=True)
     assert len(glob.glob(f"{tmp_path}/out/kind=a/*.parquet")) == 4
+
+
+def test_details_are_dealt_out_by_day_once(spark):
+    plan = _plan(jobs.purchase_details(spark, data_dir("odd")))
+    assert plan.count("Exchange hashpartitioning(purchase_date") == 1
