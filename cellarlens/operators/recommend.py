@@ -54,7 +54,8 @@ def recommend(baskets: DataFrame, places: int = 10, min_support: str = "0.02", p
     `baskets` has each (member_id, product_code) once. Rules come from products that at least
     `min_support` of the members bought, `per_product` for each. Ties are settled by code.
     """
-    rules = product_rules(baskets, min_support, per_product)
+    # few products reach the support, so their rules are broadcast and baskets stay with their members
+    rules = F.broadcast(product_rules(baskets, min_support, per_product))
     similar = baskets.join(rules, "product_code").select("member_id", F.col("suggested").alias("product_code"), "score")
     similar = similar.groupBy("member_id", "product_code").agg(F.max("score").alias("score")).join(baskets, ["member_id", "product_code"], "left_anti")
     found = similar.unionByName(popular_products(baskets, places)).groupBy("member_id", "product_code").agg(F.max("score").alias("score"))
@@ -70,8 +71,8 @@ def recommend_products(purchases: DataFrame, places: int = 10) -> DataFrame:
     """
     dated = purchases.where(F.col("product_code").isNotNull() & F.col("purchase_date").isNotNull())
     bought = dated.groupBy("member_id", "product_code").agg(F.min("purchase_date").alias("first"), F.max("purchase_date").alias("last"))
-    ends = bought.groupBy("member_id").agg(F.max("last").alias("end"))
-    baskets = checkpointed(bought.join(ends, "member_id").select("member_id", "product_code", (F.col("first") == F.col("end")).alias("left_out")))
+    end = F.max("last").over(Window.partitionBy("member_id"))  # over one row for each product of a member
+    baskets = checkpointed(bought.select("member_id", "product_code", (F.col("first") == end).alias("left_out")))
     own = ["member_id", "product_code"]
     left_out = baskets.where("left_out").select(*own, F.lit(True).alias("_hit"))
     final = recommend(baskets.select(own), places).select(F.lit("final").alias("stage"), "*", F.lit(None).cast("boolean").alias("hit"))

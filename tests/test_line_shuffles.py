@@ -6,9 +6,10 @@ import glob
 
 from pyspark.sql import functions as F
 
-from cellarlens.operators import merge
+from cellarlens.operators import merge, recommend
 from cellarlens.plans import purchases as jobs
 from cellarlens.schemas import RAW_LINE_SCHEMA
+from cellarlens.session import load_table
 from cellarlens.sources.sinks import write_table
 from tests.oracle import data_dir
 
@@ -49,3 +50,12 @@ def test_gathered_rows_are_written_where_they_are(spark, tmp_path):
 def test_details_are_dealt_out_by_day_once(spark):
     plan = _plan(jobs.purchase_details(spark, data_dir("odd")))
     assert plan.count("Exchange hashpartitioning(purchase_date") == 1
+
+
+def test_rules_are_broadcast(spark):
+    baskets = load_table(spark, data_dir("odd"), "exports").select("member_id", F.col("file_name").alias("product_code")).distinct()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin [product_code" in _plan(recommend.recommend(baskets))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
