@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from cellarlens import session
 from cellarlens.operators import merge
+from cellarlens.plans import purchases
 from cellarlens.schemas import RAW_LINE_SCHEMA
 
 
@@ -16,3 +19,46 @@ def test_broadcast_exports_are_not_repeated(spark):
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin [export_id" in plan and "Generate" not in plan
     assert sorted((r.member_id, r.line_no) for r in joined.collect()) == [(10, n) for n in range(40)]
+
+
+def _as_if_large(monkeypatch, files) -> None:
+    """Lower the limit for a task so far that the lines in `files` make about a hundred parts."""
+    monkeypatch.setattr(session, "SORTED_BYTES", sum(f.stat().st_size for f in files) // 100)
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_task_sorts_few_of_many_lines(spark, tmp_path, monkeypatch, threshold):
+    # made-up lines of two exports, each landed twice
+    rows = [(export, n, f"Port {n}", "PW1", None, "5.00", None) for export in (1, 2) for n in range(500)] * 2
+    spark.createDataFrame(rows, RAW_LINE_SCHEMA).write.parquet(f"{tmp_path}/lines")
+    _as_if_large(monkeypatch, tmp_path.glob("lines/*.parquet"))
+    exports = spark.sql("SELECT id AS export_id, id AS member_id, timestamp_ntz'2024-01-01 00:00:00' AS downloaded_at FROM range(1, 3)")
+    categories = spark.sql("SELECT 'PW' AS prefix, 'Port' AS label")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        current = merge.current_purchases(spark.read.parquet(f"{tmp_path}/lines"), exports, categories)
+        plan = current._jdf.queryExecution().executedPlan().toString()
+        sizes = [r["count"] for r in current.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert ("SortMergeJoin [export_id" in plan) == (threshold == "-1")
+    assert sum(sizes) == 1000 and max(sizes) < 250
+
+
+JOBS = [
+    "count_by_price_band",
+]
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_jobs_deal_out_many_lines(spark, tmp_path, monkeypatch, job):
+    # made-up lines of one export
+    rows = [(1, n, f"Port {2000 + n % 9}", "PW1", "01/02/2020", f"{n}.00", None) for n in range(1000)]
+    spark.createDataFrame(rows, RAW_LINE_SCHEMA).write.parquet(f"{tmp_path}/purchase_lines.parquet")
+    spark.sql("SELECT 1L AS export_id, 1L AS member_id, timestamp_ntz'2024-01-01 00:00:00' AS downloaded_at").write.parquet(f"{tmp_path}/exports.parquet")
+    spark.sql("SELECT 'PW' AS prefix, 'Port' AS label").write.parquet(f"{tmp_path}/category_codes.parquet")
+    _as_if_large(monkeypatch, tmp_path.glob("purchase_lines.parquet/*.parquet"))
+    sorted_rows, dedupe = [], merge.dedupe_lines
+    monkeypatch.setattr(merge, "dedupe_lines", lambda lines, *apart: sorted_rows.append(lines) or dedupe(lines, *apart))
+    assert not getattr(purchases, job)(spark, str(tmp_path)).isEmpty()
+    assert "REPARTITION_BY_NUM" in sorted_rows[0]._jdf.queryExecution().executedPlan().toString()
