@@ -46,6 +46,7 @@ def test_a_task_sorts_few_of_many_lines(spark, tmp_path, monkeypatch, threshold)
 
 
 JOBS = [
+    "spend_by_type",
     "spend_by_month",
     "purchase_summary",
     "purchase_report",
