@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ def test_broadcast_exports_are_not_repeated(spark):
     assert sorted((r.member_id, r.line_no) for r in joined.collect()) == [(10, n) for n in range(40)]
 
 
-def _as_if_large(monkeypatch, files) -> None:
-    """Lower the limit for a task so far that the lines in `files` make about a hundred parts."""
-    monkeypatch.setattr(session, "SORTED_BYTES", sum(f.stat().st_size for f in files) // 100)
+def _as_if_large(monkeypatch, files, parts: int = 100) -> None:
+    """Lower the limit for a task so far that the lines in `files` make about a hundred parts, or `parts`."""
+    monkeypatch.setattr(session, "SORTED_BYTES", sum(f.stat().st_size for f in files) // parts)
 
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
@@ -45,6 +47,19 @@ def test_a_task_sorts_few_of_many_lines(spark, tmp_path, monkeypatch, threshold)
     assert sum(sizes) == 1000 and max(sizes) < 250
 
 
+@pytest.mark.parametrize(("parts", "least", "most"), [(150, 150, 200), (600, 200, 200), (2000, 2000, 2400)])
+def test_reading_tasks_write_lines_unsorted(spark, tmp_path, monkeypatch, parts, least, most):
+    # made-up lines of one export; Spark sorts rows ahead of a shuffle into more than 200 parts
+    rows = [(1, n, f"Port {n}", "PW1", None, "5.00", None) for n in range(5000)]
+    spark.createDataFrame(rows, RAW_LINE_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/lines")
+    _as_if_large(monkeypatch, tmp_path.glob("lines/*.parquet"), parts)
+    exports = spark.sql("SELECT 1L AS export_id, 1L AS member_id, timestamp_ntz'2024-01-01 00:00:00' AS downloaded_at")
+    current = merge.current_purchases(spark.read.parquet(f"{tmp_path}/lines"), exports, spark.sql("SELECT 'PW' AS prefix, 'Port' AS label"))
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"hashpartitioning\(export_id.*?, (\d+)\), REPARTITION_BY_NUM", plan)]
+    assert len(dealt) == 1 and least <= dealt[0] <= most
+
+
 JOBS = [
     "spend_by_type",
     "spend_by_month",
@@ -60,15 +75,30 @@ JOBS = [
 ]
 
 
-@pytest.mark.parametrize("job", JOBS)
-def test_jobs_deal_out_many_lines(spark, tmp_path, monkeypatch, job):
+def _sorted_lines_plan(spark, tmp_path, monkeypatch, job: str, parts: int = 100) -> str:
+    """Run `job` on a table of about so many parts; return the plan of the lines in which it looks for copies."""
     # made-up lines of one export
     rows = [(1, n, f"Port {2000 + n % 9}", "PW1", "01/02/2020", f"{n}.00", None) for n in range(1000)]
     spark.createDataFrame(rows, RAW_LINE_SCHEMA).write.parquet(f"{tmp_path}/purchase_lines.parquet")
     spark.sql("SELECT 1L AS export_id, 1L AS member_id, timestamp_ntz'2024-01-01 00:00:00' AS downloaded_at").write.parquet(f"{tmp_path}/exports.parquet")
     spark.sql("SELECT 'PW' AS prefix, 'Port' AS label").write.parquet(f"{tmp_path}/category_codes.parquet")
-    _as_if_large(monkeypatch, tmp_path.glob("purchase_lines.parquet/*.parquet"))
+    _as_if_large(monkeypatch, tmp_path.glob("purchase_lines.parquet/*.parquet"), parts)
     sorted_rows, dedupe = [], merge.dedupe_lines
     monkeypatch.setattr(merge, "dedupe_lines", lambda lines, *apart: sorted_rows.append(lines) or dedupe(lines, *apart))
     assert not getattr(purchases, job)(spark, str(tmp_path)).isEmpty()
-    assert "REPARTITION_BY_NUM" in sorted_rows[0]._jdf.queryExecution().executedPlan().toString()
+    return sorted_rows[0]._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_jobs_deal_out_many_lines(spark, tmp_path, monkeypatch, job):
+    assert "REPARTITION_BY_NUM" in _sorted_lines_plan(spark, tmp_path, monkeypatch, job)
+
+
+JOBS_ON_LARGE_TABLES = [
+    "spend_by_region_year",
+]
+
+
+@pytest.mark.parametrize("job", JOBS_ON_LARGE_TABLES)
+def test_jobs_read_large_tables_unsorted(spark, tmp_path, monkeypatch, job):
+    assert ", 200), REPARTITION_BY_NUM" in _sorted_lines_plan(spark, tmp_path, monkeypatch, job, parts=600)
