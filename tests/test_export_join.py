@@ -95,6 +95,7 @@ def test_jobs_deal_out_many_lines(spark, tmp_path, monkeypatch, job):
 
 
 JOBS_ON_LARGE_TABLES = [
+    "price_histogram",
     "member_type_loyalty",
     "avg_price_by_vintage",
     "price_age_trend",
