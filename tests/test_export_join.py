@@ -95,6 +95,7 @@ def test_jobs_deal_out_many_lines(spark, tmp_path, monkeypatch, job):
 
 
 JOBS_ON_LARGE_TABLES = [
+    "spend_by_type",
     "spend_by_month",
     "purchase_summary",
     "purchase_report",
